@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,141 +91,61 @@ def _normalized(s: _Steps, name: str, i: Column, j: Column, k: Column):
     return c[name + "_ni"], c[name + "_nj"], c[name + "_nk"]
 
 
+def _norm(i: Column, j: Column, k: Column) -> tuple[Column, Column, Column]:
+    m = F.least(i, j, k)
+    return i - m, j - m, k - m
+
+
+class _Stages:
+    """Successive projections that keep only the live state columns.
+
+    Each stage is one projection; repeated subexpressions inside a stage are
+    computed once by Spark's subexpression elimination, and only the input
+    columns plus the current state are carried to the next stage.
+    """
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+        self.base = [F.col(f"`{c}`") for c in df.columns]
+        self.prefix = f"__h3_{next(_counter)}_"
+
+    def next(self, **cols: Column) -> dict[str, Column]:
+        self.df = self.df.select(*self.base, *[v.alias(self.prefix + k) for k, v in cols.items()])
+        return {k: F.col(self.prefix + k) for k in cols}
+
+    def finish(self, **out: Column) -> DataFrame:
+        # The result leaves through a one-row generator.  Catalyst does not
+        # push a filter on generated columns below a Generate, so a later
+        # predicate on the cell is never inlined back through the stages
+        # (which would repeat each stage's expressions many times over).
+        row = F.struct(*[v.alias(k) for k, v in out.items()])
+        return self.df.select(*self.base, F.inline(F.array(row)))
+
+
 def with_h3_cell(df: DataFrame, lat: str, lng: str, out: str = "h3_cell", res: int = 7) -> DataFrame:
     """Add ``out``: the H3 cell (15 lower-case hex digits) of (lat, lng) degrees.
 
-    Null when a coordinate is null, not finite, |lat| > 90 or |lng| > 180.
+    Null when a coordinate is null, |lat| > 90 or |lng| > 180.  The grid
+    math runs vectorised (numpy) on Arrow batches inside each task; callers
+    should narrow the rows to what they need first, as the cell is computed
+    in the scan stage before any shuffle.
     """
-    s = _Steps(df)
-    latc, lngc = F.col(lat), F.col(lng)
-    valid = (
-        latc.isNotNull() & lngc.isNotNull()
-        & (F.abs(latc) <= 90.0) & (F.abs(lngc) <= 180.0)
-    )
-    c = s.add(valid=valid, la=F.radians(latc), ln=F.radians(lngc))
-    la, ln = c["la"], c["ln"]
-    c = s.add(x=F.cos(la) * F.cos(ln), y=F.cos(la) * F.sin(ln), z=F.sin(la))
-    x, y, z = c["x"], c["y"], c["z"]
-    dists = [
-        F.struct(
-            ((x - fx) * (x - fx) + (y - fy) * (y - fy) + (z - fz) * (z - fz)).alias("d"),
-            F.lit(f).alias("f"),
-        )
-        for f, (fx, fy, fz) in enumerate(_FACE_XYZ)
-    ]
-    c = s.add(best=F.least(*dists))
-    c = s.add(face=c["best"]["f"], sqd=c["best"]["d"])
-    face, sqd = c["face"], c["sqd"]
-    c = s.add(r0=F.acos(1.0 - sqd / 2.0), clat=_at(_FACE_LAT, face), clng=_at(_FACE_LNG, face))
-    r0, clat, clng = c["r0"], c["clat"], c["clng"]
-    az = F.atan2(
-        F.cos(la) * F.sin(ln - clng),
-        F.cos(clat) * F.sin(la) - F.sin(clat) * F.cos(la) * F.cos(ln - clng),
-    )
-    theta = _pos_angle(_at(g.FACE_AXIS_AZ, face) - _pos_angle(az))
-    c = s.add(theta0=theta)
-    theta = c["theta0"]
-    if res % 2 == 1:
-        theta = _pos_angle(theta - g.AP7_ROT_RADS)
-    rr = F.tan(r0) * g.INV_RES0_U_GNOMONIC
-    for _ in range(res):
-        rr = rr * g.SQRT7
-    c = s.add(theta=theta, rr=rr)
-    theta, rr = c["theta"], c["rr"]
-    center = r0 < g.EPSILON
-    c = s.add(
-        hx=F.when(center, F.lit(0.0)).otherwise(rr * F.cos(theta)),
-        hy=F.when(center, F.lit(0.0)).otherwise(rr * F.sin(theta)),
-    )
-    hx, hy = c["hx"], c["hy"]
-
-    # Quantise the hex-plane point to lattice coordinates.
-    c = s.add(x2=F.abs(hy) / g.SQRT3_2)
-    x2 = c["x2"]
-    c = s.add(x1=F.abs(hx) + x2 / 2.0)
-    x1 = c["x1"]
-    c = s.add(m1=F.floor(x1).cast("long"), m2=F.floor(x2).cast("long"))
-    m1, m2 = c["m1"], c["m2"]
-    c = s.add(r1=x1 - m1, r2=x2 - m2)
-    r1, r2 = c["r1"], c["r2"]
-    qi = (
-        F.when(r1 < 0.5,
-               F.when(r1 < 1.0 / 3.0, m1)
-               .otherwise(F.when(((1.0 - r1) <= r2) & (r2 < 2.0 * r1), m1 + 1).otherwise(m1)))
-        .otherwise(
-            F.when(r1 < 2.0 / 3.0,
-                   F.when(((2.0 * r1 - 1.0) < r2) & (r2 < (1.0 - r1)), m1).otherwise(m1 + 1))
-            .otherwise(m1 + 1))
-    )
-    qj = (
-        F.when(r1 < 0.5,
-               F.when(r1 < 1.0 / 3.0, F.when(r2 < (1.0 + r1) / 2.0, m2).otherwise(m2 + 1))
-               .otherwise(F.when(r2 < (1.0 - r1), m2).otherwise(m2 + 1)))
-        .otherwise(
-            F.when(r1 < 2.0 / 3.0, F.when(r2 < (1.0 - r1), m2).otherwise(m2 + 1))
-            .otherwise(F.when(r2 < r1 / 2.0, m2).otherwise(m2 + 1)))
-    )
-    c = s.add(qi=qi, qj=qj)
-    qi, qj = c["qi"], c["qj"]
-    # Fold across the axes for negative x and y.
-    even = (qj % 2) == 0
-    fi = F.when(
-        hx < 0.0,
-        F.when(even, qi - 2 * (qi - F.floor(qj / 2).cast("long")))
-        .otherwise(qi - (2 * (qi - F.floor((qj + 1) / 2).cast("long")) + 1)),
-    ).otherwise(qi)
-    c = s.add(fi=fi)
-    fi = c["fi"]
-    gi = F.when(hy < 0.0, fi - F.floor((2 * qj + 1) / 2).cast("long")).otherwise(fi)
-    gj = F.when(hy < 0.0, -qj).otherwise(qj)
-    ci, cj, ck = _normalized(s, "c0", gi, gj, F.lit(0).cast("long"))
-
-    # Walk up to resolution 0, recording one digit per level.
-    digits: dict[int, Column] = {}
-    for r in range(res - 1, -1, -1):
-        ii, jj = ci - ck, cj - ck
-        if (r + 1) % 2 == 1:
-            ui, uj = _lround_div7(3 * ii - jj), _lround_div7(ii + 2 * jj)
-        else:
-            ui, uj = _lround_div7(2 * ii + jj), _lround_div7(3 * jj - ii)
-        pi_, pj, pk = _normalized(s, f"u{r}", ui, uj, F.lit(0).cast("long"))
-        if (r + 1) % 2 == 1:
-            di = 3 * pi_ + pj
-            dj = 3 * pj + pk
-            dk = pi_ + 3 * pk
-        else:
-            di = 3 * pi_ + pk
-            dj = pi_ + 3 * pj
-            dk = pj + 3 * pk
-        ni, nj, nk = _normalized(s, f"d{r}", di, dj, dk)
-        xi, xj, xk = _normalized(s, f"x{r}", ci - ni, cj - nj, ck - nk)
-        dg = s.add(**{f"digit{r + 1}": 4 * xi + 2 * xj + xk})
-        digits[r + 1] = dg[f"digit{r + 1}"]
-        ci, cj, ck = pi_, pj, pk
-
-    in_range = (ci <= 2) & (cj <= 2) & (ck <= 2)
-    idx = F.when(in_range, face * 27 + ci * 9 + cj * 3 + ck).otherwise(F.lit(0))
-    c = s.add(in_range=in_range, bc=_at(_BASE_CELLS, idx), brot=_at(_BASE_ROTS, idx))
-    bc, brot = c["bc"], c["brot"]
-    lead = F.coalesce(*[F.when(digits[r] != 0, digits[r]) for r in range(1, res + 1)], F.lit(0))
-    cw = ((_at(_CW_OFF_1, bc) == face) | (_at(_CW_OFF_2, bc) == face)).cast("int")
-    c = s.add(
-        total=F.when(_at(_IS_PENT, bc) == 1, _at(_PENT_TOTAL, lead * 12 + brot * 2 + cw)).otherwise(brot)
-    )
-    total = c["total"]
-    index = F.lit((1 << 59) | (res << 52)).cast("long") + F.shiftleft(bc.cast("long"), 45)
-    for r in range(1, 16):
-        shift = 3 * (15 - r)
-        if r <= res:
-            index = index + F.shiftleft(_at(_ROT_TABLE, total * 7 + digits[r]).cast("long"), shift)
-        else:
-            index = index + F.lit(7 << shift).cast("long")
-    cell = F.when(c_valid(s) & F.col(s.prefix + "in_range"), F.lower(F.hex(index)))
-    return s.finish(**{out: cell})
+    return df.withColumn(out, _cell_udf(res)(F.col(f"`{lat}`"), F.col(f"`{lng}`")))
+
+
+_UDFS: dict[int, object] = {}
+
 
+def _cell_udf(res: int):
+    if res not in _UDFS:
+        @F.pandas_udf("string")
+        def cell(lat: pd.Series, lng: pd.Series) -> pd.Series:
+            return pd.Series(g.latlng_to_cell_array(lat.to_numpy("float64", na_value=float("nan")),
+                                                    lng.to_numpy("float64", na_value=float("nan")), res),
+                             dtype="object")
 
-def c_valid(s: _Steps) -> Column:
-    return F.col(s.prefix + "valid") & F.col(s.prefix + "hx").isNotNull()
+        _UDFS[res] = cell
+    return _UDFS[res]
 
 
 def with_h3_boundary(df: DataFrame, cell: str, out: str = "boundary") -> DataFrame:

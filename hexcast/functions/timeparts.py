@@ -8,6 +8,8 @@ shifting a window by hours or weeks is integer arithmetic.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -127,3 +129,12 @@ def proximity(actual: Column, predicted: Column) -> Column:
     a = actual.cast("double")
     p = predicted.cast("double")
     return F.lit(1.0) - F.abs(a - p) / F.greatest(F.abs(a), F.abs(p), F.lit(1.0))
+
+
+def ts_lit(value: dt.datetime | dt.date) -> Column:
+    """A timestamp literal for a naive UTC datetime (or a date at midnight),
+    independent of the Python process's local zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    micros = (value - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))

@@ -35,15 +35,6 @@ B = "b"
 DAY_OF_BUCKET = 144
 
 
-def ts_lit(value: dt.datetime | dt.date) -> Column:
-    """A timestamp literal for a naive UTC datetime (or a date at midnight)."""
-    if not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
-    epoch = dt.datetime(1970, 1, 1)
-    micros = (value - epoch) // dt.timedelta(microseconds=1)
-    return F.timestamp_micros(F.lit(micros))
-
-
 def bucket_number(value: dt.datetime) -> int:
     epoch = dt.datetime(1970, 1, 1)
     return int((value - epoch).total_seconds() // tp.SLOT_SECONDS)
@@ -247,17 +238,27 @@ class SlotRange:
 class FeatureBuild:
     """The parts of one feature build over counting trips and a slot range."""
 
-    def __init__(self, counting: DataFrame, slots: SlotRange):
+    def __init__(self, counting: DataFrame, slots: SlotRange, slot_keys: DataFrame | None = None):
+        """``slot_keys`` (a column ``t`` of slot numbers) optionally keeps only
+        some slots of the range; it is one row per requested slot, so it is
+        broadcast into the per-slot inputs before their aggregate."""
         self.slots = slots
+        self.slot_keys = slot_keys
         self.buckets = bucket_counts(counting)
         self.wc = window_counts_b(self.buckets)
 
+    def _only_requested(self, df: DataFrame) -> DataFrame:
+        if self.slot_keys is None:
+            return df
+        return df.join(F.broadcast(self.slot_keys.select("t").distinct()), "t", "left_semi")
+
     def shifted(self) -> DataFrame:
         sh = shifted_counts(self.wc)
-        return sh.where((F.col("t") >= self.slots.lo_b) & (F.col("t") < self.slots.hi_b))
+        sh = sh.where((F.col("t") >= self.slots.lo_b) & (F.col("t") < self.slots.hi_b))
+        return self._only_requested(sh)
 
     def samples(self) -> DataFrame:
-        return weekly_samples_b(weekly_hours(self.buckets), self.slots.lo_b, self.slots.hi_b)
+        return self._only_requested(weekly_samples_b(weekly_hours(self.buckets), self.slots.lo_b, self.slots.hi_b))
 
     def popularity(self) -> DataFrame:
         return popularity(daily_counts(self.buckets), self.slots.first_day, self.slots.last_day)

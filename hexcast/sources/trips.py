@@ -144,19 +144,20 @@ ENRICHED_COLUMNS = [
 
 
 def counting_trips(trips: DataFrame, start_ranges: list[tuple[dt.datetime, dt.datetime]] | None = None) -> DataFrame:
-    """The rows that count toward demand: (TripId, h3_cell, start, FileMonth).
+    """The rows that count toward demand: (TripId, h3_cell, start, FileMonth, ReceivedAt).
 
     ``start_ranges`` optionally keeps only starts inside any of the given
     half-open ranges; the filter sits below the cell projection, so cells
     are computed only for rows a plan needs.
     """
-    df = with_start(trips.select("TripId", "SpecifiedStartDate", "LatitudeStart", "LongitudeStart", "FileMonth"))
+    df = with_start(trips.select("TripId", "SpecifiedStartDate", "LatitudeStart", "LongitudeStart", "FileMonth",
+                                 "ReceivedAt"))
     df = df.where((F.col(STATUS_COL) == tp.STATUS_OK) & usable_position())
     if start_ranges:
         cond = None
         for lo, hi in start_ranges:
-            c = (F.col(START_COL) >= F.lit(lo)) & (F.col(START_COL) < F.lit(hi))
+            c = (F.col(START_COL) >= tp.ts_lit(lo)) & (F.col(START_COL) < tp.ts_lit(hi))
             cond = c if cond is None else (cond | c)
         df = df.where(cond)
     df = with_cell(df)
-    return df.select("TripId", CELL_COL, F.col(START_COL).alias("start"), "FileMonth")
+    return df.select("TripId", CELL_COL, F.col(START_COL).alias("start"), "FileMonth", "ReceivedAt")
