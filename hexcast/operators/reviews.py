@@ -14,20 +14,24 @@ from pyspark.sql import functions as F
 from hexcast.functions import timeparts as tp
 from hexcast.functions.h3 import with_h3_boundary
 
-A = F.col("trip_count")
-P = F.col("trip_count_predict")
+def _a() -> Column:
+    return F.col("trip_count")
+
+
+def _p() -> Column:
+    return F.col("trip_count_predict")
 
 
 def rounded() -> Column:
-    return tp.round_half_even(P)
+    return tp.round_half_even(_p())
 
 
 def acc_raw() -> Column:
-    return tp.proximity(A, P)
+    return tp.proximity(_a(), _p())
 
 
 def acc_round() -> Column:
-    return tp.proximity(A, rounded())
+    return tp.proximity(_a(), rounded())
 
 
 def read_month(reviewed: DataFrame, month: str) -> DataFrame:
@@ -154,11 +158,11 @@ def cell_detail(reviewed: DataFrame, slot: str, cell: str) -> DataFrame:
 
 
 def known(reviewed: DataFrame) -> DataFrame:
-    return reviewed.where(A.isNotNull() & P.isNotNull())
+    return reviewed.where(_a().isNotNull() & _p().isNotNull())
 
 
 def evaluate_predictions(reviewed: DataFrame) -> DataFrame:
-    a, p = A.cast("double"), P
+    a, p = _a().cast("double"), _p()
     agg = known(reviewed).groupBy("score_month", "model_version").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.abs(a - p)).alias("mae"),
@@ -185,9 +189,9 @@ def accuracy_by_part_of_day(reviewed: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(acc_raw()).alias("avg_accuracy"),
-        F.avg(F.abs(A - P)).alias("mae"),
-        F.avg(A.cast("double")).alias("mean_actual"),
-        F.avg(P).alias("mean_predicted"),
+        F.avg(F.abs(_a() - _p())).alias("mae"),
+        F.avg(_a().cast("double")).alias("mean_actual"),
+        F.avg(_p()).alias("mean_predicted"),
     )
 
 
@@ -195,9 +199,9 @@ def cell_accuracy_by_month(reviewed: DataFrame) -> DataFrame:
     per = known(reviewed).groupBy("score_month", "h3_cell").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(acc_raw()).alias("avg_accuracy"),
-        F.avg(F.abs(A - P)).alias("mae"),
+        F.avg(F.abs(_a() - _p())).alias("mae"),
         F.sum("trip_count").cast("long").alias("total_actual"),
-        F.sum(P).alias("total_predicted"),
+        F.sum(_p()).alias("total_predicted"),
     )
     w = Window.partitionBy("score_month").orderBy("avg_accuracy")
     return per.withColumn("rank", F.rank().over(w).cast("int"))
@@ -208,8 +212,8 @@ def forecast_bias_by_hour(reviewed: DataFrame) -> DataFrame:
         F.hour("prediction_date_time_start").cast("int").alias("hour"), F.col("is_weekend")
     ).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.avg(P - A).alias("bias"),
-        F.avg((P < 0).cast("double")).alias("share_negative"),
+        F.avg(_p() - _a()).alias("bias"),
+        F.avg((_p() < 0).cast("double")).alias("share_negative"),
     )
 
 
@@ -220,7 +224,7 @@ def duplicate_forecasts(reviewed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct(*cols)).alias("n_distinct_rows"),
         F.count_distinct("model_version").alias("n_models"),
-        (F.max(P) - F.min(P)).alias("forecast_spread"),
+        (F.max(_p()) - F.min(_p())).alias("forecast_spread"),
     ).where(F.col("n_rows") > 1)
 
 
@@ -264,7 +268,7 @@ def two_decimals(x: Column) -> Column:
 
 def cell_labels(reviewed: DataFrame) -> DataFrame:
     text = F.concat(
-        F.lit("A: "), _integer_text(A), F.lit("\nPr: "), _integer_text(rounded()),
-        F.lit(" ("), two_decimals(P), F.lit(")"),
+        F.lit("A: "), _integer_text(_a()), F.lit("\nPr: "), _integer_text(rounded()),
+        F.lit(" ("), two_decimals(_p()), F.lit(")"),
     )
     return reviewed.select("h3_cell", "id_timestamp", text.alias("label"))
