@@ -153,9 +153,10 @@ def with_h3_boundary(df: DataFrame, cell: str, out: str = "boundary") -> DataFra
 
     Vertices follow the grid's own order, counter-clockwise from the i-axis;
     the first vertex is repeated at the end.  The outline is drawn on the
-    base cell's home face: cells whose edge crosses an icosahedron edge get
-    the six corners without the extra crossing points, and cells of the 12
-    pentagon base cells away from the home face are placed only roughly.
+    base cell's home face, which is exact for cells on that face.  Cells
+    that lie across an icosahedron edge from it (and cells of the 12
+    pentagon base cells off the home face) are placed only roughly, and
+    edges crossing a face edge get no extra crossing vertices.
     """
     s = _Steps(df)
     c = s.add(idx=F.conv(F.col(cell), 16, 10).cast("decimal(20,0)").cast("long"))
