@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -40,15 +42,25 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables, models and stream checkpoints.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage
-    every executor reaches.  Only when the session has none (a local run or
-    a test) is a fresh local folder made and registered.
+    every executor reaches.  Only a local session may do without it; it gets a
+    fresh local folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="hexcast-")
         spark.conf.set("spark.checkpoint.dir", root)
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write the rows to a new Parquet folder under the shared folder and read them
+    back, so that later jobs neither compute them again nor depend on the executors
+    that made them."""
+    path = f"{work_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
