@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexcast.llm import bpe, packing, windows
+from hexcast.llm import bpe, jaccard, packing, windows
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 35 words found elsewhere too."""
     docs = windows.drop_repeated(table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(F.col("cut.kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    return jaccard.near_duplicates(table(spark, folder, "documents"), words=3, percent=90)

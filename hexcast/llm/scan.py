@@ -14,7 +14,8 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 3 << 20
 #: Odd multiplier of the rolling hash over bytes, and the one over words.
@@ -27,6 +28,11 @@ def free_names(df: DataFrame, n: int) -> list[str]:
     return list(islice((name for i in count() if (name := f"_{i}") not in taken), n))
 
 
+def row_key() -> Column:
+    """A number for a row that depends on nothing but its ``doc_id`` and ``text``."""
+    return F.xxhash64("doc_id", "text")
+
+
 def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, end row, bytes, offsets)``; a null text counts as empty."""
     chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]

@@ -1,12 +1,8 @@
 """Removal of passages that occur more than once in the corpus.
 
-A window is ``length`` consecutive words of a document.  Each slice of documents hashes
-its windows (Rabin-Karp) and deals the hashes over buckets in packed blocks; a bucket
-finds the hashes that it got more than once and answers with the places they came from.
-Answers are merged into the maximal runs of removed words of each document.
-
-A passage that a slice holds several times is known there to be repeated, and travels
-once per slice without its places.  So a very common passage doesn't fill one bucket.
+A window is ``length`` consecutive words of a document.  The Rabin-Karp hashes of all
+windows are counted over the corpus, and the windows whose hash occurs more than once are
+merged into the maximal runs of removed words of each document.
 
 A null or short text has no window and stays as it is; equal rows repeat each other.
 Hashes have 64 bits: two different windows share one with probability 2**-64 a pair.
@@ -14,116 +10,27 @@ Hashes have 64 bits: two different windows share one with probability 2**-64 a p
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hexcast.llm import scan
+from hexcast.llm.repeats import repeats
 
 LENGTH = 35
-BLOCKS = "bucket int, slice long, hashes binary, places binary, rows binary, firsts binary"
-RUNS = "row_key long, starts array<int>, ends array<int>"
-CODEC = "zstd"
-
-
-def packed(values: np.ndarray) -> bytes:
-    """Ascending integers, as their compressed differences."""
-    steps = np.diff(values, prepend=0).astype(np.uint32).tobytes()
-    return len(steps).to_bytes(8, "little") + pa.compress(steps, CODEC, asbytes=True)
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    steps = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), CODEC, asbytes=True)
-    return np.cumsum(np.frombuffer(steps, np.uint32), dtype=np.int64)
-
-
-def row_key() -> Column:
-    """A number for a row that depends on nothing but its id and text."""
-    return F.xxhash64("doc_id", "text")
-
-
-def window_blocks(length: int, buckets: int):
-    """For each slice and bucket: hashes with a place (an index of the slice's windows), then
-    those without.  The slice itself gets a block that says which row has which windows, and
-    which places are known to be repeated."""
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["row_key"].to_numpy()
-            for first_row, end_row, data, offsets in scan.slices(batch["text"]):
-                starts, ends, first = scan.word_spans(data, offsets)
-                hashes = scan.window_hashes(scan.span_hashes(data, starts, ends), length)[scan.window_starts(first, length)]
-                if not len(hashes):
-                    continue
-                rows = keys[first_row:end_row]
-                firsts = np.concatenate([[0], np.cumsum(np.maximum(np.diff(first) - length + 1, 0))])
-                order = np.argsort(hashes)
-                ordered = hashes[order]
-                new = np.append(True, ordered[1:] != ordered[:-1])
-                once = new & np.append(new[1:], True)
-                many = ordered[new & ~once]
-                asked = np.sort(order[once])
-                out = [[], [], [], [], [], []]
-
-                def add(bucket, hashes=None, places=None, rows=None, firsts=None):
-                    for column, value in zip(out, (bucket, name, hashes, places, rows, firsts)):
-                        column.append(value)
-
-                name = int(scan.window_hashes(rows.view(np.uint64), len(rows)).view(np.int64)[0])
-                add(name % buckets, None, packed(np.sort(order[~once])), rows.tobytes(), firsts.astype(np.int64).tobytes())
-                by_ask, by_many = bucket_of(hashes[asked], buckets), bucket_of(many, buckets)
-                deal = np.argsort(by_ask, kind="stable")
-                asks, manys = np.searchsorted(by_ask[deal], np.arange(buckets + 1)), np.argsort(by_many, kind="stable")
-                more = np.searchsorted(by_many[manys], np.arange(buckets + 1))
-                for b in range(buckets):
-                    at = asked[deal[asks[b] : asks[b + 1]]]
-                    known = many[manys[more[b] : more[b + 1]]]
-                    if len(at) or len(known):
-                        add(b, hashes[at].tobytes() + known.tobytes(), packed(at))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, (pa.int32(), pa.int64(), *[pa.binary()] * 4))], ["bucket", "slice", "hashes", "places", "rows", "firsts"])
-
-    return blocks
-
-
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-
-
-def answer(table: pa.Table) -> pa.Table:
-    """The places of a bucket's hashes that came more than once; blocks about rows pass."""
-    about = table.filter(pc.is_valid(table["rows"])).select(["slice", "places", "rows", "firsts"])
-    table = table.filter(pc.is_valid(table["hashes"]))
-    hashes = [np.frombuffer(h.as_buffer(), np.uint64) for h in table["hashes"]]
-    places = [unpacked(p) for p in table["places"].to_pylist()]
-    if not hashes:
-        return about
-    joined = np.concatenate(hashes)
-    # A hash without a place was already there more than once.
-    known = np.concatenate([h[len(p) :] for h, p in zip(hashes, places)])
-    ordered = np.sort(joined)
-    repeated = np.unique(np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], known]))
-    slices, found = [], []
-    for name, h, p in zip(table["slice"].to_pylist(), hashes, places):
-        at = p[np.isin(h[: len(p)], repeated, kind="sort")]
-        if len(at):
-            slices.append(name)
-            found.append(packed(at))
-    none = pa.nulls(len(slices), pa.binary())
-    return pa.concat_tables([about, pa.table([pa.array(slices, pa.int64()), pa.array(found, pa.binary()), none, none], about.schema)])
-
-
-def merge_runs(length: int):
-    def merge(table: pa.Table) -> pa.Table:
-        """The runs of removed words of each row of a slice."""
-        about = table.filter(pc.is_valid(table["rows"]))
-        rows = np.frombuffer(about["rows"][0].as_buffer(), np.int64)
-        firsts = np.frombuffer(about["firsts"][0].as_buffer(), np.int64)
-        at = np.unique(np.concatenate([unpacked(p) for p in table["places"].to_pylist()]))
+
+
+def runs_of_windows(length: int):
+    """The hasher and the merger that find the runs of words in repeated windows."""
+
+    def hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+        starts, ends, first = scan.word_spans(data, offsets)
+        windows = scan.window_hashes(scan.span_hashes(data, starts, ends), length)
+        return windows[scan.window_starts(first, length)], np.maximum(np.diff(first) - length + 1, 0), []
+
+    def merge(rows: np.ndarray, firsts: np.ndarray, at: np.ndarray) -> pa.Table:
         row = np.searchsorted(firsts, at, "right") - 1
         word = at - firsts[row]
         new = np.ones(len(at), bool)
@@ -133,18 +40,16 @@ def merge_runs(length: int):
         owners, counts = np.unique(row[start], return_counts=True)
         edges = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
         lists = [pa.ListArray.from_arrays(edges, pa.array(v.astype(np.int32))) for v in (word[start], word[end] + length)]
-        return pa.table([pa.array(rows[owners]), *lists], ["row_key", "starts", "ends"])
+        return pa.table([pa.array(rows[owners, 0]), *lists], ["row_key", "starts", "ends"])
 
-    return merge
+    return hashes, merge
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``row_key`` and the ``starts`` and ``ends`` (word indexes, end exclusive) of the runs of
     words that lie in a window found elsewhere too; rows without such a run are left out."""
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = docs.select(row_key().alias("row_key"), "text").mapInArrow(window_blocks(length, buckets), BLOCKS)
-    answers = blocks.groupBy("bucket").applyInArrow(answer, "slice long, places binary, rows binary, firsts binary")
-    return answers.groupBy("slice").applyInArrow(merge_runs(length), RUNS).dropDuplicates(["row_key"])
+    keyed = docs.select(scan.row_key().alias("row_key"), "text")
+    return repeats(keyed, *runs_of_windows(length), "row_key long, starts array<int>, ends array<int>").dropDuplicates(["row_key"])
 
 
 @F.arrow_udf(StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())]))
@@ -167,6 +72,6 @@ def drop_repeated(docs: DataFrame, name: str = "cut", length: int = LENGTH) -> D
     the kept words joined by one space."""
     row, key, starts, ends = scan.free_names(docs, 4)
     runs = repeated_runs(docs, length).toDF(key, starts, ends)
-    keyed = docs.withColumn(row, row_key())
+    keyed = docs.withColumn(row, scan.row_key())
     joined = keyed.join(runs, F.col(row) == F.col(key), "left")
     return joined.withColumn(name, cut("text", starts, ends)).drop(row, key, starts, ends)
