@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -28,23 +27,11 @@ from pyspark.sql import functions as F
 
 from hexcast.llm import scan
 
-#: Kinds of characters in the split rule.
-OTHER, LETTER, NUMBER, SPACE = range(4)
 NO_PAIR = np.int64(1) << 62
 #: Cells of the trees that are merged together, which bounds memory.
 TREE_CELLS = 1 << 17
 
 
-@lru_cache(maxsize=1)
-def character_kinds() -> np.ndarray:
-    kinds = np.zeros(0x110000, np.uint8)
-    by_first = {"L": LETTER, "N": NUMBER, "Z": SPACE}
-    for code in range(0x110000):
-        kinds[code] = by_first.get(unicodedata.category(chr(code))[0], OTHER)
-    kinds[[9, 10, 11, 12, 13, 0x85]] = SPACE
-    return kinds
-
-
 def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -185,14 +172,14 @@ class Vocabulary:
                 special[m.start()] = self.special[m[0]]
                 edges.append([m.start(), m.end()])
         lead = np.flatnonzero((data & 0xC0) != 0x80)
-        codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-        kinds = np.concatenate([character_kinds()[codes], np.zeros(4, np.uint8)])
+        codes = scan.code_points(data)
+        kinds = np.concatenate([scan.character_kinds()[codes], np.zeros(4, np.uint8)])
         codes = np.concatenate([codes, np.zeros(4, np.uint32)])
         first = np.zeros(len(codes), bool)
         at = np.unique(np.concatenate(edges)).astype(np.int64)
         first[np.searchsorted(lead, at)] = True
         first[len(lead) :] = True
-        space = kinds == SPACE
+        space = kinds == scan.SPACE
         starts = first.copy()
         # A run of white space leaves its last character to what follows it.
         starts[1:] |= np.where(space[1:], ~space[:-1], (kinds[1:] != kinds[:-1]) & (codes[:-1] != 32))

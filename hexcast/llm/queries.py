@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexcast.llm import bpe, jaccard, packing, windows
+from hexcast.llm import bpe, jaccard, language, neighbours, packing, quality, rules, secrets, toxicity, windows
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,46 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return jaccard.near_duplicates(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, from its text and its site."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    return quality.classify(docs, table(spark, folder, "labels")).select("doc_id", "quality.*")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being junk and, given that, of being toxic."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    found = toxicity.classify(docs, toxicity.fit(docs, labels, ["junk", "toxic"]))
+    return found.select("doc_id", F.col("toxicity.junk").alias("junk_score"), F.col("toxicity.toxic").alias("toxic_score"), (F.col("toxicity.toxic") >= 0.5).alias("toxic"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics and whether the quality rules keep it."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return rules.judge(docs, rules.fit(docs, table(spark, folder, "labels"))).select("doc_id", "verdict.*")
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document, by pattern and by learned format."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.scan_secrets(docs, secrets.learn_formats(docs))
+    joined = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    fixed = F.filter("secrets", lambda s: s["kind"] != secrets.LEARNED)
+    return found.select("doc_id", *map(count, secrets.PATTERNS), F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = language.identify(docs.select("doc_id", "text"), language.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -8,6 +8,7 @@ over words.  A slice holds whole documents of at most ``SLICE_BYTES`` together
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count, islice
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 3 << 20
+#: Kinds of characters.
+OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Odd multiplier of the rolling hash over bytes, and the one over words.
 BYTE_BASE, WORD_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -134,3 +137,23 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def lower(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return data + ((data - np.uint8(65)) < 26).astype(np.uint8) * np.uint8(32)
+
+
+def code_points(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    kinds = np.zeros(0x110000, np.uint8)
+    by_first = {"L": LETTER, "N": NUMBER, "Z": SPACE}
+    for code in range(0x110000):
+        kinds[code] = by_first.get(unicodedata.category(chr(code))[0], OTHER)
+    kinds[[9, 10, 11, 12, 13, 0x85]] = SPACE
+    return kinds
+
+
+def per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many flags each row has; row i holds ``offsets[i]`` to ``offsets[i + 1]``."""
+    total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
+    return np.diff(total[offsets])
