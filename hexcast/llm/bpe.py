@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from hexcast.llm import scan
 
 NO_PAIR = np.int64(1) << 62
+#: Bytes of text encoded together; each distinct piece among them is merged once.
+SLICE_BYTES = 3 << 20
 #: Cells of the trees that are merged together, which bounds memory.
 TREE_CELLS = 1 << 17
 
@@ -240,7 +242,7 @@ def encode(text: Column, words: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def ids_of(texts: pa.Array) -> pa.Array:
         parts = []
-        for _, _, data, offsets in scan.slices(texts):
+        for _, _, data, offsets in scan.slices(texts, SLICE_BYTES):
             ids, at = vocabulary(words.value).encode(data, offsets)
             parts.append(pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(ids)]))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
@@ -254,7 +256,7 @@ def decode(ids: Column, words: Broadcast) -> Column:
     @F.arrow_udf("string")
     def text_of(blobs: pa.Array) -> pa.Array:
         parts = []
-        for _, _, data, offsets in scan.slices(blobs, 4 * scan.SLICE_BYTES):
+        for _, _, data, offsets in scan.slices(blobs, 4 * SLICE_BYTES):
             parts.append(pa.array(vocabulary(words.value).decode(np.frombuffer(data, np.uint32), offsets // 4), pa.string()))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 

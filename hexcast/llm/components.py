@@ -22,7 +22,7 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         now = now.checkpoint()
         mark = now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if mark == before:
+        if mark == before or not mark[0]:
             return now.toDF("node", "root")
         before = mark
         both = now.union(now.select("b", "a"))

@@ -173,7 +173,8 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def links(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect each group of alike sets."""
+    """Links ``a``, ``b`` from the members of each group of alike sets to one of them.  Links of
+    blocks that were searched in parts aren't ``whole``: their groups may go on in other parts."""
     sizes = sets.join(blocks, "node").select("block", "node", (F.length("grams") / 8).alias("n"))
     parts = sizes.groupBy("block").agg(F.ceil(F.sum("n") / PART).alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
@@ -185,9 +186,10 @@ def links(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
         nodes = table["node"].to_numpy()
         first = linked([np.frombuffer(g.as_buffer(), np.uint64) for g in table["grams"]], percent)
         apart = first != np.arange(len(first))
-        return pa.table([pa.array(nodes[apart]), pa.array(nodes[first[apart]])], ["a", "b"])
+        whole = table["cell"][0].as_py() == "0"
+        return pa.table([pa.array(nodes[apart]), pa.array(nodes[first[apart]]), pa.array(np.full(apart.sum(), whole))], ["a", "b", "whole"])
 
-    return rows.groupBy("block", "cell").applyInArrow(search, "a long, b long")
+    return rows.groupBy("block", "cell").applyInArrow(search, "a long, b long, whole boolean")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -195,7 +197,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     links reach from it; for an empty set, its own."""
     facts = docs.select("doc_id", set_facts(F.col("text"), words).alias("set")).select("doc_id", "set.*")
     sets = stored(candidate_sets(docs, words, percent), "sets")
-    roots = components(links(sets, blocks_of(sets, percent), percent))
+    found = stored(links(sets, blocks_of(sets, percent), percent), "links")
+    roots = found.where("whole").select(F.col("a").alias("node"), F.col("b").alias("root")).union(components(found.where("not whole")))
     grouped = facts.where("n > 0").join(roots, "node", "left").select("doc_id", "n", F.coalesce("root", "node").alias("group"))
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     full = grouped.join(smallest, "group").select("doc_id", F.col("n").alias("n_shingles"), "component_id")

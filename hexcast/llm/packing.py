@@ -34,7 +34,7 @@ def token_runs(docs: DataFrame, vocabulary: str, end_token: int = END_TOKEN) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, end, data, offsets in scan.slices(batch["text"]):
+            for first, end, data, offsets in scan.slices(batch["text"], bpe.SLICE_BYTES):
                 ids, at = bpe.vocabulary(words.value).encode(data, offsets)
                 ids = np.insert(ids, at[1:], end_token)
                 at = at + np.arange(len(at))

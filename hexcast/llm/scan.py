@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 #: Kinds of characters.
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Odd multiplier of the rolling hash over bytes, and the one over words.
