@@ -1,14 +1,8 @@
-"""H3 cell ids and outlines as Spark column expressions.
+"""H3 cell ids and outlines of DataFrame columns.
 
-Every trip row needs its start point binned into an H3 cell.  Doing that in
-a Python UDF would ship every row through Arrow to a Python worker; here the
-whole projection (face choice, gnomonic projection, hex rounding and the
-aperture-7 digit walk) is built from built-in functions, so it runs inside
-whole-stage code generation in the scan stage, before any shuffle.
-
-The digit walk reuses each step's coordinates several times, so the steps
-are added as successive projections (temporary columns) rather than one
-nested expression, which would repeat subtrees exponentially.
+Ids are computed with numpy on the Arrow batches of each scan task.  Outlines, needed once
+per distinct cell, are column expressions whose steps are added as successive projections;
+one nested expression would repeat its parts exponentially.
 """
 
 from __future__ import annotations
@@ -22,19 +16,14 @@ from pyspark.sql import functions as F
 
 from hexcast.functions import h3_grid as g
 
-_BASE_CELLS, _BASE_ROTS = g.derive_face_ijk_base_cells()
-_PENT_TOTAL = g.pentagon_total_rotations()
 _ROT_TABLE = g.rotate_ccw_table()
 _IS_PENT = [1 if off is not None else 0 for _, _, off in g.BASE_CELL_HOME]
-_CW_OFF_1 = [off[0] if off is not None else -1 for _, _, off in g.BASE_CELL_HOME]
-_CW_OFF_2 = [off[1] if off is not None else -1 for _, _, off in g.BASE_CELL_HOME]
 _HOME_FACE = [f for f, _, _ in g.BASE_CELL_HOME]
 _HOME_I = [ijk[0] for _, ijk, _ in g.BASE_CELL_HOME]
 _HOME_J = [ijk[1] for _, ijk, _ in g.BASE_CELL_HOME]
 _HOME_K = [ijk[2] for _, ijk, _ in g.BASE_CELL_HOME]
 _FACE_LAT = [lat for lat, _ in g.FACE_CENTER_GEO]
 _FACE_LNG = [lng for _, lng in g.FACE_CENTER_GEO]
-_FACE_XYZ = [g.face_center_xyz(f) for f in range(20)]
 
 _counter = itertools.count()
 
@@ -53,12 +42,6 @@ def _pos_angle(a: Column) -> Column:
     return F.when(a >= g.TWO_PI, t - g.TWO_PI).otherwise(t)
 
 
-def _lround_div7(n: Column) -> Column:
-    # n / 7 never lies exactly half-way between integers, so floor(x + 0.5)
-    # equals rounding half away from zero.
-    return F.floor(n / 7.0 + 0.5).cast("long")
-
-
 class _Steps:
     """Adds temporary columns to a DataFrame one projection at a time."""
 
@@ -91,37 +74,6 @@ def _normalized(s: _Steps, name: str, i: Column, j: Column, k: Column):
     return c[name + "_ni"], c[name + "_nj"], c[name + "_nk"]
 
 
-def _norm(i: Column, j: Column, k: Column) -> tuple[Column, Column, Column]:
-    m = F.least(i, j, k)
-    return i - m, j - m, k - m
-
-
-class _Stages:
-    """Successive projections that keep only the live state columns.
-
-    Each stage is one projection; repeated subexpressions inside a stage are
-    computed once by Spark's subexpression elimination, and only the input
-    columns plus the current state are carried to the next stage.
-    """
-
-    def __init__(self, df: DataFrame):
-        self.df = df
-        self.base = [F.col(f"`{c}`") for c in df.columns]
-        self.prefix = f"__h3_{next(_counter)}_"
-
-    def next(self, **cols: Column) -> dict[str, Column]:
-        self.df = self.df.select(*self.base, *[v.alias(self.prefix + k) for k, v in cols.items()])
-        return {k: F.col(self.prefix + k) for k in cols}
-
-    def finish(self, **out: Column) -> DataFrame:
-        # The result leaves through a one-row generator.  Catalyst does not
-        # push a filter on generated columns below a Generate, so a later
-        # predicate on the cell is never inlined back through the stages
-        # (which would repeat each stage's expressions many times over).
-        row = F.struct(*[v.alias(k) for k, v in out.items()])
-        return self.df.select(*self.base, F.inline(F.array(row)))
-
-
 def with_h3_cell(df: DataFrame, lat: str, lng: str, out: str = "h3_cell", res: int = 7) -> DataFrame:
     """Add ``out``: the H3 cell (15 lower-case hex digits) of (lat, lng) degrees.
 

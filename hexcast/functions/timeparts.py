@@ -21,51 +21,29 @@ SLOTS_PER_WEEK = 1008
 SLOT_ID_FORMAT = "yyyy_MM_dd_HH_mm_ss"
 
 # ISO-8601 date-time: date, 'T' or space, hh:mm:ss, optional fraction,
-# optional Z or +hh:mm / -hh:mm offset (none means UTC).
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
+# optional Z or +hh:mm / -hh:mm offset (none means UTC); white space around it.
+ISO_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:[0-5]\d(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)\s*$"
 
 STATUS_OK = "ok"
 STATUS_MISSING = "missing"
 STATUS_UNPARSEABLE = "unparseable"
 
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
 def parse_start(text: Column) -> tuple[Column, Column]:
     """(status, instant) for a start-time text.
 
     status is 'missing' for null or empty text, 'unparseable' when it is not
     an ISO-8601 date-time naming a real calendar instant, else 'ok'.  The
     offset is applied; fraction digits beyond the microsecond are dropped.
+    The session's time zone must be UTC.
     """
-    t = _trimmed(text)
-
-    def part(n: int) -> Column:
-        return F.regexp_extract(t, ISO_PATTERN, n)
-
-    matched = t.rlike(ISO_PATTERN)
-    frac = F.rpad(F.substring(part(8), 1, 6), 6, "0")
-    secs = F.concat(part(6), F.lit("."), frac).try_cast("decimal(8,6)")
-    local = F.when(matched, F.try_make_timestamp(
-        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-        part(4).try_cast("int"), part(5).try_cast("int"), secs, F.lit("UTC"),
-    ))
-    off = part(9)
-    off_sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.substring(off, 2, 2).try_cast("int")
-    off_m = F.substring(off, 5, 2).try_cast("int")
-    off_ok = (off == "") | (off == "Z") | ((off_h <= 23) & (off_m <= 59))
-    off_secs = F.when((off == "") | (off == "Z"), F.lit(0)).otherwise(off_sign * (off_h * 3600 + off_m * 60))
-    instant = F.timestamp_micros(F.unix_micros(local) - off_secs.cast("long") * 1_000_000)
-    ok = matched & off_ok & local.isNotNull()
+    instant = F.regexp_extract(text, ISO_PATTERN, 1).try_cast("timestamp")
     status = (
-        F.when(text.isNull() | (t == ""), F.lit(STATUS_MISSING))
-        .when(ok, F.lit(STATUS_OK))
+        F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit(STATUS_MISSING))
+        .when(instant.isNotNull(), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_UNPARSEABLE))
     )
-    return status, F.when(ok & text.isNotNull(), instant)
+    return status, instant
 
 
 def slot_of(ts: Column) -> Column:

@@ -8,12 +8,17 @@ rounded half to even.  Repeated rows count each time.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexcast.functions import timeparts as tp
 from hexcast.functions.h3 import with_h3_boundary
 
+log = logging.getLogger(__name__)
+
+
 def _a() -> Column:
     return F.col("trip_count")
 
@@ -35,8 +40,12 @@ def acc_round() -> Column:
 
 
 def read_month(reviewed: DataFrame, month: str) -> DataFrame:
-    """All rows of one month (a partition filter when stored by score_month)."""
-    return reviewed.where(F.col("score_month") == month)
+    """All rows of one month (a partition filter when stored by score_month); warns if
+    there are none."""
+    rows = reviewed.where(F.col("score_month") == month)
+    if rows.isEmpty():
+        log.warning("no reviewed forecasts for %s", month)
+    return rows
 
 
 def round_predictions(reviewed: DataFrame) -> DataFrame:
@@ -129,7 +138,7 @@ def double_text(x: Column) -> Column:
     sci = F.concat(sign, int_part, F.lit("."), frac_part)
     plain = F.when(s.contains("."), s).otherwise(F.concat(s, F.lit(".0")))
     out = F.when(mant != "", sci).otherwise(plain)
-    return F.when(x.isNull(), F.lit("null")).otherwise(out)
+    return F.when(x.isNotNull(), out)
 
 
 def cell_detail(reviewed: DataFrame, slot: str, cell: str) -> DataFrame:
@@ -145,10 +154,10 @@ def cell_detail(reviewed: DataFrame, slot: str, cell: str) -> DataFrame:
     def text(name: str) -> Column:
         c = F.col(name)
         if name in _TIMESTAMP_FIELDS:
-            return F.coalesce(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit("null"))
+            return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
         if name in _DOUBLE_FIELDS:
             return double_text(c.cast("double"))
-        return F.coalesce(c.cast("string"), F.lit("null"))
+        return c.cast("string")
 
     pairs = F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("field"), text(n).alias("value"))
@@ -251,7 +260,7 @@ def two_decimals(x: Column) -> Column:
     tie goes to the side the stored binary value lies on.
     """
     s = x.cast("string")
-    v = s.try_cast("decimal(38,10)")
+    v = s.try_cast("decimal(38,18)")
     tie = s.rlike(r"^-?\d+\.\d\d5$")
     p = x * 1000.0
     t = F.round(p, 0)
@@ -260,10 +269,12 @@ def two_decimals(x: Column) -> Column:
     lo = x - hi
     err = (hi * 1000.0 - p) + lo * 1000.0
     side = (p - t) + err
-    half = F.lit(0.005).cast("decimal(38,10)")
+    half = F.lit(0.005).cast("decimal(38,18)")
     tied = F.when(side > 0, v + half).when(side < 0, v - half).otherwise(F.bround(v, 2))
     out = F.when(tie, tied).otherwise(F.bround(v, 2)).cast("decimal(38,2)").cast("string")
-    return F.coalesce(out, F.lit("null"))
+    # A negative forecast keeps its sign when it rounds to zero.
+    signed = F.when((x < 0) & ~out.startswith("-"), F.concat(F.lit("-"), out)).otherwise(out)
+    return F.coalesce(signed, F.lit("null"))
 
 
 def cell_labels(reviewed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each job is one Spark plan over the trip log (plus a fitted model where it
 scores).  Stored outputs are partitioned so that a rerun replaces exactly
 the partitions it covers (dynamic partition overwrite): training features by
 slot day, scoring features and forecast files by slot, reviewed forecasts by
-month, enriched trips by start day.
+month, enriched trips by monthly file and start day.
 """
 
 from __future__ import annotations
@@ -101,8 +101,9 @@ def ingest_trip_months(trips: DataFrame, trip_files: DataFrame, first_day, last_
     """Enriched trips of the range's monthly files, start date up to last_day.
 
     Warns for every month without a file and fails when there is none.
-    When ``out_dir`` is given the rows are stored partitioned by start_date;
-    a rerun replaces the days it writes.
+    When ``out_dir`` is given the rows are stored by monthly file and start
+    date: a month's file also holds trips filed late, whose days belong to
+    the file before as well.  A rerun replaces the days of its own files.
     """
     first_day, last_day = as_date(first_day), as_date(last_day)
     months = tr.months_between(first_day, last_day)
@@ -116,8 +117,11 @@ def ingest_trip_months(trips: DataFrame, trip_files: DataFrame, first_day, last_
     df = tr.enriched(tr.in_file_months(trips, months[0], months[-1]))
     df = df.where(F.col("start_date") <= F.lit(last_day)).select(*tr.ENRICHED_COLUMNS)
     if out_dir:
-        df.write.mode("overwrite").partitionBy("start_date").parquet(out_dir)
-        df = df.sparkSession.read.parquet(out_dir).select(*tr.ENRICHED_COLUMNS)
+        # One file per day, a few for the busiest.
+        salt = F.pmod(F.xxhash64("TripId"), F.lit(4))
+        df.repartition("FileMonth", "start_date", salt).write.mode("overwrite").partitionBy("FileMonth", "start_date").parquet(out_dir)
+        kept = df.sparkSession.read.parquet(out_dir)
+        df = kept.where(F.col("FileMonth").between(months[0], months[-1])).select(*tr.ENRICHED_COLUMNS)
     return df
 
 
@@ -132,8 +136,8 @@ def with_slot_date(features: DataFrame) -> DataFrame:
 
 def write_training_features(features: DataFrame, train_root: str) -> None:
     """Store rows by slot_date; the days written are replaced, others kept."""
-    with_slot_date(features).select(*TRAIN_COLUMNS).write.mode("overwrite").partitionBy("slot_date") \
-        .parquet(train_root)
+    days = with_slot_date(features).select(*TRAIN_COLUMNS)
+    days.repartition("slot_date", F.pmod(F.xxhash64("h3_cell"), F.lit(2))).write.mode("overwrite").partitionBy("slot_date").parquet(train_root)
 
 
 def write_scoring_features(features: DataFrame, score_root: str) -> None:

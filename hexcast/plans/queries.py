@@ -11,6 +11,7 @@ folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,8 @@ def reviewed(spark, folder) -> DataFrame:
 
 def work(spark: SparkSession, folder: str, *parts: str) -> str:
     """A path for stored outputs of this input folder."""
-    name = os.path.basename(os.path.normpath(folder)) or "data"
+    path = os.path.normpath(folder)
+    name = f"{os.path.basename(path) or 'data'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     return "/".join([work_root(spark), name, *parts])
 
 

@@ -143,22 +143,6 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
-
-    Parsing and cell assignment are the per-row cost of every plan.  A
-    large log arrives as many files and splits, so this never applies
-    there; a small log in a few large row groups would otherwise leave most
-    cores idle.  Only already-narrowed rows are moved.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def counting_trips(trips: DataFrame, start_ranges: list[tuple[dt.datetime, dt.datetime]] | None = None) -> DataFrame:
     """The rows that count toward demand: (TripId, h3_cell, start, FileMonth, ReceivedAt).
 
@@ -166,10 +150,7 @@ def counting_trips(trips: DataFrame, start_ranges: list[tuple[dt.datetime, dt.da
     half-open ranges; the filter sits below the cell projection, so cells
     are computed only for rows a plan needs.
     """
-    narrow = spread(trips.select("TripId", "SpecifiedStartDate", "LatitudeStart", "LongitudeStart", "FileMonth",
-                                 "ReceivedAt"))
-    df = with_start(narrow)
-    df = df.where((F.col(STATUS_COL) == tp.STATUS_OK) & usable_position())
+    df = with_start(trips).where(F.col(START_COL).isNotNull() & usable_position())
     if start_ranges:
         cond = None
         for lo, hi in start_ranges:

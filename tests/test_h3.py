@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from hexcast.functions import h3_grid as g
@@ -55,3 +56,18 @@ def test_outline_closed_and_centre_maps_back(spark):
         lon1, lat1 = r.boundary[1]
         km = 6371 * math.radians(math.hypot(lat1 - lat0, (lon1 - lon0) * math.cos(math.radians(lat0))))
         assert 0.8 < km < 1.8
+
+
+def test_ids_around_pentagons():
+    """No id covers two places, and the point (0, 0) has its published id."""
+    assert g.latlng_to_cell_array([0.0], [0.0], 7) == ["87754e64dffffff"]
+    for cell in g.PENTAGON_TURNS:
+        lat, lng = g.base_cell_centers()[cell]
+        centre = np.array([math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat)])
+        points = centre + np.random.default_rng(cell).standard_normal((20_000, 3)) * 0.08
+        points /= np.linalg.norm(points, axis=1)[:, None]
+        ids = np.array(g.latlng_to_cell_array(np.degrees(np.arcsin(points[:, 2])), np.degrees(np.arctan2(points[:, 1], points[:, 0])), 3))
+        order = np.argsort(ids)
+        firsts = np.unique(ids[order], return_index=True)[1]
+        for group in np.split(points[order], firsts[1:]):
+            assert np.linalg.norm(group - group.mean(axis=0), axis=1).max() < 0.03
