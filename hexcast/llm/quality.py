@@ -72,7 +72,7 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     """Docs with a struct column ``name``: ``text_score``, ``site_share``, the ``score`` that
     combines them, and whether the document is ``kept``."""
     quality, share = text_quality(docs, labels, sample)
-    p, h, q, s = scan.free_names(docs, 4)
+    p, h, q, s = scan.free_names(docs, 4, name)
     shares = site_shares(docs.select(F.col(host).alias("host"), F.col(path).alias("path"), quality(F.col("text")).alias("p"))).toDF(h, q, s)
     scored = docs.withColumn(p, quality(F.col("text"))).join(shares, docs[host].eqNullSafe(F.col(h)) & docs[path].eqNullSafe(F.col(q)), "left")
     score = 1 / (1 + F.exp(-(log_odds(F.col(p)) - log_odds(F.lit(share)) + log_odds(F.col(s)))))

@@ -25,9 +25,9 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 BYTE_BASE, WORD_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
-def free_names(df: DataFrame, n: int) -> list[str]:
-    """Column names that the table doesn't have yet."""
-    taken = {c.lower() for c in df.columns}
+def free_names(df: DataFrame, n: int, *used: str) -> list[str]:
+    """Column names that neither the table has yet nor are ``used``."""
+    taken = {c.lower() for c in [*df.columns, *used]}
     return list(islice((name for i in count() if (name := f"_{i}") not in taken), n))
 
 

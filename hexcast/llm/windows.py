@@ -70,7 +70,7 @@ def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
 def drop_repeated(docs: DataFrame, name: str = "cut", length: int = LENGTH) -> DataFrame:
     """Docs with a struct column ``name``: the number of words, how many were removed, and
     the kept words joined by one space."""
-    row, key, starts, ends = scan.free_names(docs, 4)
+    row, key, starts, ends = scan.free_names(docs, 4, name)
     runs = repeated_runs(docs, length).toDF(key, starts, ends)
     keyed = docs.withColumn(row, scan.row_key())
     joined = keyed.join(runs, F.col(row) == F.col(key), "left")
