@@ -34,7 +34,7 @@ def token_runs(docs: DataFrame, vocabulary: str, end_token: int = END_TOKEN) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, end, data, offsets in scan.slices(batch["text"], bpe.SLICE_BYTES):
+            for first, end, data, offsets in scan.slices(batch["text"]):
                 ids, at = bpe.vocabulary(words.value).encode(data, offsets)
                 ids = np.insert(ids, at[1:], end_token)
                 at = at + np.arange(len(at))
@@ -57,7 +57,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_token: int
     totals = runs.groupBy("part").agg(F.sum("doc_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    placed = runs.join(bases, "part").withColumn("first", F.col("base") + F.col("part_start"))
+    placed = runs.join(F.broadcast(bases), "part").withColumn("first", F.col("base") + F.col("part_start"))
     last = F.col("first") + F.col("doc_tokens") - 1
     cut = placed.withColumn("sequence_id", F.explode(F.sequence(F.floor(F.col("first") / length), F.floor(last / length))))
     start = F.greatest(F.col("sequence_id") * length - F.col("first"), F.lit(0))

@@ -54,6 +54,8 @@ def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Itera
             yield row + start, row + end, data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start]
             start = end
         row += len(chunk)
+    # Workers live on between tasks; what Arrow keeps for later is given back.
+    pa.default_memory_pool().release_unused()
 
 
 def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
