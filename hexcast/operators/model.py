@@ -123,7 +123,7 @@ def fit(train_rows: DataFrame, **overrides) -> PipelineModel:
     # cut the lineage periodically through the checkpoint folder.
     df = df.persist()
     try:
-        return pipeline(checkpointInterval=10, cacheNodeIds=True, **overrides).fit(df)
+        return pipeline(checkpointInterval=10, cacheNodeIds=False, **overrides).fit(df)
     finally:
         df.unpersist()
 
