@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hexcast.functions import timeparts as tp
+from hexcast.session import stored
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +53,13 @@ LABEL = "trip_count"
 VECTOR = "features_vec"
 RAW = "trip_count_predict_raw"
 
-# Boosting settings: 500 rounds at learning rate 0.05, trees of depth 6
-# (at most 64 leaves), 80% of the inputs tried at each split, seed 42.
-GBT_PARAMS = dict(maxIter=500, stepSize=0.05, maxDepth=6, featureSubsetStrategy="0.8",
-                  maxBins=255, minInstancesPerNode=20, subsamplingRate=1.0, seed=42)
+# Boosting settings: 500 rounds at learning rate 0.05, trees of depth 5
+# (at most 32 leaves), 80% of the inputs tried at each split, seed 42.  Each
+# level of a tree is a Spark job, so depth is what a round costs.
+GBT_PARAMS = dict(maxIter=500, stepSize=0.05, maxDepth=5, featureSubsetStrategy="0.8",
+                  maxBins=255, subsamplingRate=1.0, seed=42)
+MIN_ROWS_PER_LEAF = 20
+WEIGHT = "n_rows"
 TEST_FRACTION = 0.2
 SPLIT_SEED = 42
 
@@ -112,18 +116,25 @@ def train_test_split(features: DataFrame, fraction: float = TEST_FRACTION, seed:
 def pipeline(**overrides) -> Pipeline:
     params = {**GBT_PARAMS, **overrides}
     assembler = VectorAssembler(inputCols=input_columns(), outputCol=VECTOR, handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol=VECTOR, labelCol=LABEL, predictionCol=RAW, **params)
+    gbt = GBTRegressor(featuresCol=VECTOR, labelCol=LABEL, predictionCol=RAW, weightCol=WEIGHT, **params)
     return Pipeline(stages=[assembler, gbt])
 
 
 def fit(train_rows: DataFrame, **overrides) -> PipelineModel:
-    """Fit on feature rows (with ``trip_count``); inputs are derived here."""
+    """Fit on feature rows (with ``trip_count``); inputs are derived here.
+
+    Quiet cells give the same inputs and label again and again.  Equal rows
+    become one row weighted by their number, which trains the same trees.
+    """
     df = with_model_inputs(train_rows).select(*input_columns(), F.col(LABEL).cast("double").alias(LABEL))
-    # Boosting passes over the rows once per tree: keep them in memory and
-    # cut the lineage periodically through the checkpoint folder.
-    df = df.persist()
+    # Boosting passes over the rows once per tree level: keep them in memory,
+    # in the few partitions that writing them leaves, and cut the lineage
+    # periodically through the checkpoint folder.
+    df = stored(df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT)), "training_rows").persist()
     try:
-        return pipeline(checkpointInterval=10, cacheNodeIds=False, **overrides).fit(df)
+        n_rows = df.agg(F.sum(WEIGHT)).first()[0] or 1.0
+        least = min(MIN_ROWS_PER_LEAF / n_rows, 0.49)
+        return pipeline(checkpointInterval=10, cacheNodeIds=False, minWeightFractionPerNode=least, **overrides).fit(df)
     finally:
         df.unpersist()
 

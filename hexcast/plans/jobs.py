@@ -12,9 +12,12 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hexcast.functions import timeparts as tp
 from hexcast.functions.h3 import with_h3_boundary
@@ -134,21 +137,33 @@ def with_slot_date(features: DataFrame) -> DataFrame:
     return features.withColumn("slot_date", F.to_date("prediction_date_time_start"))
 
 
-def write_training_features(features: DataFrame, train_root: str) -> None:
-    """Store rows by slot_date; the days written are replaced, others kept."""
-    days = with_slot_date(features).select(*TRAIN_COLUMNS)
+def with_markers(rows: DataFrame, column: str, values: list) -> DataFrame:
+    """Add one row per partition value that holds nothing else.
+
+    A partition overwrite leaves partitions alone that it has no rows for.
+    With a marker in each, every covered partition is replaced, also by
+    nothing.  Readers skip rows without a cell.
+    """
+    marks = rows.sparkSession.createDataFrame([(v,) for v in values], T.StructType([rows.schema[column]]))
+    return rows.unionByName(marks, allowMissingColumns=True)
+
+
+def write_training_features(features: DataFrame, train_root: str, slots: SlotRange) -> None:
+    """Store rows by slot_date; the days of ``slots`` are replaced, others kept."""
+    covered = [slots.first_day + dt.timedelta(days=i) for i in range((slots.last_day - slots.first_day).days + 1)]
+    days = with_markers(with_slot_date(features).select(*TRAIN_COLUMNS), "slot_date", covered)
     days.repartition("slot_date", F.pmod(F.xxhash64("h3_cell"), F.lit(2))).write.mode("overwrite").partitionBy("slot_date").parquet(train_root)
 
 
-def write_scoring_features(features: DataFrame, score_root: str) -> None:
-    """Store rows by id_timestamp; the slots written are replaced."""
-    features.select(*FEATURE_COLUMNS).write.mode("overwrite").partitionBy("id_timestamp").parquet(score_root)
+def write_scoring_features(features: DataFrame, score_root: str, slot: str) -> None:
+    """Store the rows of one slot by id_timestamp, replacing what it held."""
+    with_markers(features.select(*FEATURE_COLUMNS), "id_timestamp", [slot]).write.mode("overwrite").partitionBy("id_timestamp").parquet(score_root)
 
 
 def read_training_features(spark: SparkSession, train_root: str, days) -> DataFrame:
     """Stored rows of the given slot days (only those partitions are read)."""
     days = [as_date(d) for d in days]
-    df = spark.read.parquet(train_root).where(F.col("slot_date").isin(days))
+    df = spark.read.parquet(train_root).where(F.col("slot_date").isin(days) & F.col("h3_cell").isNotNull())
     found = {r.slot_date for r in df.select("slot_date").distinct().collect()}
     for d in days:
         if d not in found:
@@ -157,7 +172,7 @@ def read_training_features(spark: SparkSession, train_root: str, days) -> DataFr
 
 
 def read_scoring_features(spark: SparkSession, score_root: str, id_timestamp: str) -> DataFrame:
-    df = spark.read.parquet(score_root).where(F.col("id_timestamp") == id_timestamp)
+    df = spark.read.parquet(score_root).where((F.col("id_timestamp") == id_timestamp) & F.col("h3_cell").isNotNull())
     return df.select(*FEATURE_COLUMNS)
 
 
@@ -166,14 +181,21 @@ def labelled_features(trips: DataFrame, slots: SlotRange) -> DataFrame:
 
 
 def build_training_features(trips: DataFrame, id_date, train_root: str | None = None) -> DataFrame:
-    """Labelled features for every slot of the three months before id_date."""
+    """Labelled features for every slot of the three months before id_date.
+
+    When stored, the numbers of trips read, trips kept and feature rows are
+    recorded beside the features.
+    """
     period = TrainingPeriod(id_date)
     feats = labelled_features(training_trips(trips, period), period.slots)
     if train_root is None:
         return with_slot_date(feats).select(*TRAIN_COLUMNS)
-    write_training_features(feats, train_root)
+    write_training_features(feats, train_root, period.slots)
     days = [period.first_slot_day + dt.timedelta(days=i) for i in range(period.n_slot_days)]
-    return read_training_features(trips.sparkSession, train_root, days)
+    stored = read_training_features(trips.sparkSession, train_root, days)
+    record = {"id_date": period.id_date.isoformat(), **trip_row_counts(trips, period).first().asDict(), "n_feature_rows": stored.count()}
+    mdl.write_record(trips.sparkSession, record, f"{train_root.rstrip('/')}_row_counts_{period.id_date.isoformat()}")
+    return stored
 
 
 def build_scoring_features(trips: DataFrame, at: dt.datetime, score_root: str | None = None) -> DataFrame:
@@ -182,19 +204,24 @@ def build_scoring_features(trips: DataFrame, at: dt.datetime, score_root: str |
     feats = feature_build(scoring_trips(trips, at), slots).features(labelled=False).select(*FEATURE_COLUMNS)
     if score_root is None:
         return feats
-    write_scoring_features(feats, score_root)
     slot = slots.first.strftime("%Y_%m_%d_%H_%M_%S")
+    write_scoring_features(feats, score_root, slot)
     return read_scoring_features(trips.sparkSession, score_root, slot)
 
 
-def stage_row_counts(trips: DataFrame, trip_files: DataFrame, id_date) -> DataFrame:
-    """Sizes of the stages of a training build, as one row."""
-    period = TrainingPeriod(id_date)
+def trip_row_counts(trips: DataFrame, period: TrainingPeriod) -> DataFrame:
+    """One row: trips in the period's monthly files, and those up to its cutoff."""
     in_range = tr.in_file_months(trips, period.first_file_month, period.last_file_month)
-    read_kept = tr.with_start(in_range).agg(
+    return tr.with_start(in_range).agg(
         F.count(F.lit(1)).alias("n_trip_rows_read"),
         F.count(F.when(F.to_date(tr.START_COL) <= F.lit(period.cutoff), 1)).alias("n_trip_rows_kept"),
     )
+
+
+def stage_row_counts(trips: DataFrame, trip_files: DataFrame, id_date) -> DataFrame:
+    """Sizes of the stages of a training build, as one row."""
+    period = TrainingPeriod(id_date)
+    read_kept = trip_row_counts(trips, period)
     files = trip_files.where((F.col("file_month") >= period.first_file_month)
                              & (F.col("file_month") <= period.last_file_month)).agg(
         F.countDistinct("file_month").alias("n_files"))
@@ -223,16 +250,20 @@ def train_demand_model(trips: DataFrame, id_date, model_root: str, train_root: s
     Saves the dated and current model, the metrics record (JSON) beside the
     dated model, and the importance of each input.
     """
-    spark = trips.sparkSession
-    period = TrainingPeriod(id_date)
-    train_root = train_root or f"{model_root.rstrip('/')}/features_train"
-    rows = build_training_features(trips, period.id_date, train_root)
-    rows = rows.withColumn("is_test", mdl.split_flag())
+    model, metrics = fit_and_measure(trips, as_date(id_date), train_root or f"{model_root.rstrip('/')}/features_train", **gbt_overrides)
+    return publish_model(trips.sparkSession, model, metrics, as_date(id_date), model_root)
+
+
+def fit_and_measure(trips: DataFrame, id_date: dt.date, train_root: str, **gbt_overrides) -> tuple[PipelineModel, dict]:
+    rows = build_training_features(trips, id_date, train_root).withColumn("is_test", mdl.split_flag())
     model = mdl.fit(rows.where(~F.col("is_test")), **gbt_overrides)
-    path = mdl.save_versions(model, model_root, period.id_date.isoformat())
     m = mdl.evaluate(mdl.predict(model, rows.where(F.col("is_test")))).first()
-    record = {"id_date": period.id_date.isoformat(), "mae": m.mae, "rmse": m.rmse, "r2": m.r2,
-              "n_test_samples": int(m.n), "model_file": path}
+    return model, {"mae": m.mae, "rmse": m.rmse, "r2": m.r2, "n_test_samples": int(m.n)}
+
+
+def publish_model(spark: SparkSession, model: PipelineModel, metrics: dict, id_date: dt.date, model_root: str) -> DataFrame:
+    path = mdl.save_versions(model, model_root, id_date.isoformat())
+    record = {"id_date": id_date.isoformat(), **metrics, "model_file": path}
     mdl.write_record(spark, record, f"{path}_metrics")
     mdl.importance(spark, model).coalesce(1).write.mode("overwrite").json(f"{path}_importance")
     return metrics_frame(spark, [record])
@@ -244,11 +275,21 @@ def metrics_frame(spark: SparkSession, records: list[dict]) -> DataFrame:
 
 
 def monthly_retraining(trips: DataFrame, run_requests: DataFrame, model_root: str, **gbt_overrides) -> DataFrame:
-    """One training per distinct requested training day, in date order."""
+    """One training per distinct requested training day.
+
+    A boosting round is a chain of short jobs that leaves most of a cluster
+    idle, so the days train side by side.  Models are published in date
+    order: the last becomes the current one.
+    """
     days = sorted({r.id_date for r in run_requests.where(F.col("mode") == "train")
                    .select(F.to_date(F.col("requested_at").cast("timestamp")).alias("id_date"))
                    .distinct().collect()})
-    frames = [train_demand_model(trips, d, model_root, **gbt_overrides) for d in days]
+    if not days:
+        return metrics_frame(trips.sparkSession, [])
+    roots = [f"{model_root.rstrip('/')}/features_train_{d.isoformat()}" for d in days]
+    with ThreadPoolExecutor(len(days)) as pool:
+        fitted = list(pool.map(lambda d, root: fit_and_measure(trips, d, root, **gbt_overrides), days, roots))
+    frames = [publish_model(trips.sparkSession, model, metrics, d, model_root) for d, (model, metrics) in zip(days, fitted)]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

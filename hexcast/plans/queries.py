@@ -243,10 +243,10 @@ def write_feature_partitions(spark, folder):
     for mode, rng in runs:
         b = jobs.feature_build(t, rng)
         if mode == "train":
-            jobs.write_training_features(b.features(labelled=True), root)
+            jobs.write_training_features(b.features(labelled=True), root, rng)
         else:
-            jobs.write_scoring_features(b.features(labelled=False), score_root)
-    return spark.read.parquet(root).select(*jobs.TRAIN_COLUMNS)
+            jobs.write_scoring_features(b.features(labelled=False), score_root, rng.first.strftime("%Y_%m_%d_%H_%M_%S"))
+    return spark.read.parquet(root).where(F.col("h3_cell").isNotNull()).select(*jobs.TRAIN_COLUMNS)
 
 
 def read_feature_slots(spark, folder):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hexcast.operators import model as mdl
 from hexcast.operators.demand import FEATURE_COLUMNS
+from hexcast.plans import jobs
 
 
 def _rows(spark, n=4000, seed=7):
@@ -60,3 +61,14 @@ def test_split_is_reproducible(spark):
 def test_matrix_order(spark):
     m = mdl.model_matrix(_rows(spark, 10)).first()
     assert len(m.features) == 24 and len(FEATURE_COLUMNS) == 17
+
+
+def test_days_train_side_by_side_and_the_last_becomes_current(spark, scratch):
+    trips = spark.createDataFrame(
+        [(i, f"2025-{4 + i % 2:02d}-{1 + i % 28:02d}T{i % 24:02d}:05:00Z", -6.8, 39.2, f"2025-{4 + i % 2:02d}") for i in range(200)],
+        "TripId long, SpecifiedStartDate string, LatitudeStart double, LongitudeStart double, FileMonth string",
+    ).withColumn("ReceivedAt", F.lit(dt.datetime(2025, 6, 1)).cast("timestamp_ntz"))
+    asked = spark.createDataFrame([("train", dt.datetime(2025, m, 1, h)) for m, h in ((6, 1), (5, 1), (5, 2))], "mode string, requested_at timestamp")
+    runs = jobs.monthly_retraining(trips, asked, scratch, maxIter=2).collect()
+    assert [r.id_date for r in runs] == ["2025-05-01", "2025-06-01"]
+    assert mdl.load_current(scratch).stages[-1].toDebugString == mdl.PipelineModel.load(runs[1].model_file).stages[-1].toDebugString
