@@ -49,6 +49,11 @@ def test_beats_mean_and_round_trips(spark, scratch):
     assert [r.rank for r in top] == list(range(1, 21))
 
 
+def test_trees_have_more_than_32_leaves(spark):
+    tree = mdl.fit(_rows(spark), maxIter=1).stages[-1].trees[0]
+    assert tree.depth == 6 and 32 < (tree.numNodes + 1) // 2 <= 64
+
+
 def test_split_is_reproducible(spark):
     rows = _rows(spark, 12000)
     a = {(r.h3_cell, r.id_timestamp): r.is_test for r in mdl.train_test_split(rows).collect()}
