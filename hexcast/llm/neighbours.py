@@ -6,8 +6,9 @@ random lines, and each line's values are sorted.  Around a query's own value a w
 step by step on all lines at once, and a vector that lies in enough windows is a candidate.
 Widening stops when there are enough candidates, whose inner products are then computed.
 
-Vectors are searched in blocks of bounded size, each with its own sorted lines, and a query's
-best of all blocks are merged.  Vectors that are null or zero, or hold a null or a number
+Vectors are searched in blocks of bounded size, and a query's best of all blocks are merged.
+Within a block, vectors of similar length form a band with its own scale and sorted lines: next
+to a much longer vector, the others would shrink together and their collisions tell little.  Vectors that are null or zero, or hold a null or a number
 that isn't finite, take no part.  Only vectors of equal length are compared.
 """
 
@@ -24,6 +25,8 @@ NEAREST, VECTORS, QUERIES = 20, 16_384, 1024
 #: and the candidates wanted: a number and a share of the block.
 LINES, COLLISIONS, GROWTH, CANDIDATES, SHARE = 128, 0.8, 1.05, 200, 0.05
 FIRST_WIDTH = 1.0
+#: How many times its shortest vector the longest one of a band may be.
+BAND = 1.25
 SEED = 7
 
 
@@ -31,11 +34,27 @@ def projections(vectors: np.ndarray, lines: np.ndarray) -> np.ndarray:
     return (vectors @ lines.T).T
 
 
+def bands(norms: np.ndarray) -> list[np.ndarray]:
+    """The indexes of vectors of similar length, the longest first."""
+    order = np.argsort(-norms, kind="stable")
+    falling, out, start = -norms[order], [], 0
+    while start < len(order):
+        end = int(np.searchsorted(falling, falling[start] / BAND, "right"))
+        out.append(np.sort(order[start:end]))
+        start = end
+    return out
+
+
 def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, neighbour and inner product of each query's nearest vectors in a block."""
+    """Query, neighbour and inner product of each query's nearest vectors in each band of a block."""
+    found = [search_band(ids[b], vectors[b], query_ids, queries, nearest) for b in bands(np.linalg.norm(vectors, axis=1))]
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def search_band(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n, m = len(ids), LINES
     norms = np.linalg.norm(vectors, axis=1)
-    scaled = vectors / norms.max()
+    scaled = vectors / (norms.max() or 1.0)
     unit = np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
     asked = np.column_stack([queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros(len(queries))])
     lines = np.random.default_rng(SEED).standard_normal((m, unit.shape[1]))

@@ -24,6 +24,19 @@ def test_odd_vectors_and_ties(spark):
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_recall_beside_a_few_long_vectors():
+    vectors = np.random.default_rng(5).standard_normal((8192, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[:3] *= [[2], [4], [10]]
+    ids, asked = np.arange(8192), np.arange(100, 160)
+    query, found, score = neighbours.search(ids, vectors, asked, vectors[asked], 20)
+    hits = 0
+    for q in asked:
+        mine = found[query == q][np.argsort(-score[query == q])[:20]]
+        hits += len({*mine.tolist()} & {i for i, _ in exact(ids, vectors, q, 20)})
+    assert hits / (20 * len(asked)) >= 0.9
+
+
 def test_recall_over_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "VECTORS", 1500)
     monkeypatch.setattr(neighbours, "QUERIES", 40)
