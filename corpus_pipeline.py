@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before it kept, with all their columns:
 
 1. quality: rejected documents go;
-2. near duplicates: of each group of alike documents the one with the smallest id stays;
+2. near duplicates: of each group of alike documents the row with the smallest id stays;
 3. repeated passages: words of passages that occur more than once are cut out;
 4. secrets: credentials are replaced by their kind in brackets;
 5. packing: what is left becomes pieces of token sequences.
@@ -27,9 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_a_kind(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeated rows of the kept id all stay, as do rows without an id."""
-    extra = jaccard.near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias(scan.free_names(docs, 1)[0])).distinct()
-    return docs.join(extra, docs["doc_id"] == extra[extra.columns[0]], "left_anti")
+    return jaccard.one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -192,14 +192,32 @@ def links(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("block", "cell").applyInArrow(search, "a long, b long, whole boolean")
 
 
+def alike(rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``rows`` with a column ``root``, which the members of a group have in common and which is
+    null where ``node``, the name of the row's set, has no link to another one."""
+    sets = stored(candidate_sets(docs, words, percent), "sets")
+    found = stored(links(sets, blocks_of(sets, percent), percent), "links")
+    roots = found.where("whole").select(F.col("a").alias("node"), F.col("b").alias("root")).union(components(found.where("not whole")))
+    return rows.join(roots, "node", "left")
+
+
+def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Docs with one row of each group: the one with the smallest id, and one without an id only
+    if no other has one.  Of rows with equal ids and texts one stays, also if they have no words."""
+    (key,) = scan.free_names(docs, 1)
+    facts = docs.select("doc_id", scan.row_key().alias("row_key"), set_facts(F.col("text"), words).alias("set")).select("doc_id", "row_key", "set.*")
+    # An empty set has no partner, so its row is a group of its own.
+    facts = facts.withColumn("node", F.when(F.col("n") > 0, F.col("node")).otherwise(F.col("row_key")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = alike(facts, docs, words, percent).groupBy(F.coalesce("root", "node")).agg(first.alias("first")).select(F.col("first.row_key").alias(key))
+    return docs.withColumn(key, scan.row_key()).dropDuplicates([key]).join(kept, key, "left_semi").select(*docs.columns)
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, the size ``n_shingles`` of its set, and ``component_id``, the smallest id that
     links reach from it; for an empty set, its own."""
     facts = docs.select("doc_id", set_facts(F.col("text"), words).alias("set")).select("doc_id", "set.*")
-    sets = stored(candidate_sets(docs, words, percent), "sets")
-    found = stored(links(sets, blocks_of(sets, percent), percent), "links")
-    roots = found.where("whole").select(F.col("a").alias("node"), F.col("b").alias("root")).union(components(found.where("not whole")))
-    grouped = facts.where("n > 0").join(roots, "node", "left").select("doc_id", "n", F.coalesce("root", "node").alias("group"))
+    grouped = alike(facts.where("n > 0"), docs, words, percent).select("doc_id", "n", F.coalesce("root", "node").alias("group"))
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     full = grouped.join(smallest, "group").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
     return full.union(facts.where("n = 0").select("doc_id", "n", "doc_id"))

@@ -74,6 +74,13 @@ def test_components_of_a_long_chain(spark):
     assert {r[0]: r[1] for r in components(edges).collect()} == {i: 0 for i in range(1, 201)} | {901: 900}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "d e f"), (2, "A b c"), (None, "a b c"), (None, "g h i"), (None, "g h i"), (None, "G h i"), (3, "d e f"), (3, "j k l"), (4, None), (5, ""), (5, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, _0 string").repartition(4)
+    kept = [(r["doc_id"], (r["text"] or "").lower()) for r in jaccard.one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a b c"), (1, "d e f"), (None, "g h i"), (3, "j k l"), (4, ""), (5, "")], key=str)
+
+
 def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.near_duplicates(docs).count() == 0

@@ -30,3 +30,13 @@ def test_stages_on_small_tables(spark, scratch, vocabulary):
     assert set(range(60)) <= set(texts) and not set(range(60, 91)) & set(texts)
     assert [texts[i] for i in range(60)] == prose and [texts[91], texts[92]] == own
     assert "k3yk3y" not in " ".join(texts.values())
+
+
+def test_repeated_rows_leave_one_text(spark, scratch):
+    """The words are made up."""
+    r = random.Random(3)
+    texts = [" ".join("".join(r.choice("abcdefghijklm") for _ in range(5)) for _ in range(80)) for _ in range(3)]
+    docs = spark.createDataFrame([(1, texts[0])] * 3 + [(None, texts[1])] * 2 + [(2, texts[2]), (3, texts[0]), (3, texts[2])], "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, scratch)
+    assert sorted(r["text"] for r in docs.collect()) == sorted(texts)
