@@ -123,6 +123,18 @@ def test_secrets(spark):
     assert clean[0] == "some words [access] and more" and clean[86] is None
 
 
+def test_bare_keys_with_few_digits_are_found_and_words_are_not(spark):
+    """All credentials here are random strings made up for the test."""
+    r = random.Random(9)
+    key = lambda n, chars="ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789": "".join(r.choice(chars) for _ in range(n))
+    words = "understanding responsibility configuration international Representatives well-established characteristics documentation simultaneously"
+    docs = spark.createDataFrame([(i, f"{words} token: {key(r.choice([12, 16, 20]))}") for i in range(300)], "doc_id long, text string")
+    formats = secrets.learn_formats(docs)
+    letters = [key(n, "BCDFGHJKLMNPQRSTVWXZbcdfghjklmnpqrstvwxz") for n in (12, 16, 20) for _ in range(100)]
+    assert sum(secrets.find(f"see {k} now", formats) == [("format", 4, 4 + len(k), k)] for k in letters) >= 0.95 * len(letters)
+    assert secrets.find(words, formats) == []
+
+
 def test_automaton_generalises():
     r = random.Random(2)
     sample = ["ab-" + "".join(r.choice("0123456789") for _ in range(8)) for _ in range(200)]
