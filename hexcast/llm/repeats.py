@@ -54,14 +54,14 @@ def blocks(hasher: Hasher, buckets: int):
             keys = batch["row_key"].to_numpy()
             for first, end, data, offsets in scan.slices(batch["text"]):
                 hashes, counts, facts = hasher(data, offsets)
-                if not len(hashes):
-                    continue
                 rows = np.stack([keys[first:end], *(f.view(np.int64) for f in facts)], axis=1)
                 name = int(scan.window_hashes(rows[:, 0].view(np.uint64).copy(), len(rows)).view(np.int64)[0])
                 order = np.argsort(hashes)
                 ordered = hashes[order]
-                new = np.append(True, ordered[1:] != ordered[:-1])
-                once = new & np.append(new[1:], True)
+                new = np.ones(len(ordered), bool)
+                new[1:] = ordered[1:] != ordered[:-1]
+                once = new.copy()
+                once[:-1] &= new[1:]
                 asked, many = np.sort(order[once]), ordered[new & ~once]
                 firsts = np.concatenate([[0], np.cumsum(counts)])
                 out = [(name % buckets, name, None, packed(np.sort(order[~once])), rows.tobytes(), firsts.tobytes())]

@@ -74,6 +74,14 @@ def test_components_of_a_long_chain(spark):
     assert {r[0]: r[1] for r in components(edges).collect()} == {i: 0 for i in range(1, 201)} | {901: 900}
 
 
+def test_a_short_text_alone_in_its_slice_is_a_candidate(spark):
+    hasher, _ = jaccard.promising(5, 90)
+    texts = (" ".join(f"w{i}x{j}" for j in range(8)) for i in range(1000))
+    unseen = next(t for t in texts if not len(hasher(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0]))
+    docs = spark.createDataFrame([(1, unseen)], "doc_id long, text string")
+    assert jaccard.candidate_sets(docs, 5, 90).count() == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(1, "a b c"), (1, "a b c"), (1, "d e f"), (2, "A b c"), (None, "a b c"), (None, "g h i"), (None, "g h i"), (None, "G h i"), (3, "d e f"), (3, "j k l"), (4, None), (5, ""), (5, "")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, _0 string").repartition(4)
