@@ -10,15 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexcast.llm import bpe, jaccard, language, neighbours, packing, quality, rules, secrets, toxicity, windows
+from hexcast.llm import alignment, bpe, decontamination, jaccard, language, manifest, neighbours, packing, quality, rules, secrets, toxicity, windows
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +88,33 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return alignment.align_tokenizers(docs, vocabulary_path(), vocabulary_path("piece_bpe_32k.model")).select("doc_id", "alignment.*")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of every document that lie in passages of a benchmark, and the items they are from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark(docs, table(spark, folder, "benchmark"))
+    ids = F.array_join(F.array_sort(F.transform("contamination.items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "contamination.n_words", "contamination.n_hit", F.size("contamination.items").cast("long").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"), (F.col("contamination.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the dataset's hash tree, and whether a copy of the dataset, in
+    which every seventh document is altered, still agrees with it."""
+    docs = table(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    copy = {"n_chars": F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
+    listed = manifest.list_documents(docs, copy).withColumn("folded_root", manifest.fold(F.col("claimed"), F.col("proof")))
+    return listed.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.neighbours(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

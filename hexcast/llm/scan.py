@@ -36,6 +36,11 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def text_key(text: Column) -> Column:
+    """A name for a text that no other one has in practice."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, end row, bytes, offsets)``; a null text counts as empty."""
     chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
