@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.functions import timeparts as tp
+from hexcast.session import stored
 
 CELL = "h3_cell"
 B = "b"
@@ -92,8 +93,9 @@ def window_counts(buckets: DataFrame) -> DataFrame:
     )
 
 
-def shifted_counts(wc: DataFrame) -> DataFrame:
-    """(h3_cell, t, kind, n): window counts sent to the slots that read them.
+def shifted_counts(wc: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(h3_cell, t, kind, n): window counts sent to the slots that read them, with
+    the columns named in ``keep``.
 
     kinds: p1, p2, p3 (the hour ending 1, 2, 3 hours before t), lab (the
     hour starting at t) and yb (the hour starting 12 calendar months before
@@ -114,9 +116,9 @@ def shifted_counts(wc: DataFrame) -> DataFrame:
         entry("p1", s + 6), entry("p2", s + 12), entry("p3", s + 18), entry("lab", s), *year_entries
     )
     return (
-        wc.select(CELL, "n", F.explode(arr).alias("e"))
+        wc.select(CELL, "n", *keep, F.explode(arr).alias("e"))
         .where(F.col("e").isNotNull())
-        .select(CELL, F.col("e.t").alias("t"), F.col("e.kind").alias("kind"), "n")
+        .select(CELL, F.col("e.t").alias("t"), F.col("e.kind").alias("kind"), "n", *keep)
     )
 
 
@@ -139,14 +141,15 @@ def weekly_hours(buckets: DataFrame) -> DataFrame:
     )
 
 
-def weekly_samples_b(weekly: DataFrame, lo_b: int, hi_b: int) -> DataFrame:
-    """(h3_cell, t, weeks_back, days_ago, sample_day, n) for slots t in [lo_b, hi_b)."""
+def weekly_samples_b(weekly: DataFrame, lo_b: int, hi_b: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(h3_cell, t, weeks_back, days_ago, sample_day, n) for slots t in [lo_b, hi_b), with
+    the columns named in ``keep``."""
     k = F.col("k")
     t = F.col("s") + k * tp.SLOTS_PER_WEEK
     # Only hours that can reach a requested slot are expanded.
     src = weekly.where((F.col("s") >= lo_b - 7 * tp.SLOTS_PER_WEEK) & (F.col("s") < hi_b - tp.SLOTS_PER_WEEK))
     return (
-        src.select(CELL, "s", "spill", "n", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("k"))
+        src.select(CELL, "s", "spill", "n", *keep, F.explode(F.sequence(F.lit(1), F.lit(7))).alias("k"))
         .select(
             CELL,
             t.alias("t"),
@@ -154,6 +157,7 @@ def weekly_samples_b(weekly: DataFrame, lo_b: int, hi_b: int) -> DataFrame:
             (k * 7 - F.col("spill")).cast("int").alias("days_ago"),
             (F.floor(F.col("s") / DAY_OF_BUCKET) + F.col("spill")).cast("int").alias("sample_day"),
             "n",
+            *keep,
         )
         .where((F.col("t") >= lo_b) & (F.col("t") < hi_b))
     )
@@ -234,6 +238,12 @@ class SlotRange:
         floored = at.replace(minute=at.minute - at.minute % 10, second=0, microsecond=0)
         return SlotRange(floored, floored + dt.timedelta(minutes=10))
 
+    @staticmethod
+    def numbers(first: int, last: int) -> SlotRange:
+        """The slots numbered first to last, both included."""
+        epoch = dt.datetime(1970, 1, 1)
+        return SlotRange(epoch + dt.timedelta(seconds=first * tp.SLOT_SECONDS), epoch + dt.timedelta(seconds=(last + 1) * tp.SLOT_SECONDS))
+
 
 class FeatureBuild:
     """The parts of one feature build over counting trips and a slot range."""
@@ -247,6 +257,11 @@ class FeatureBuild:
         self.buckets = bucket_counts(counting)
         self.wc = window_counts_b(self.buckets)
 
+    def store_buckets(self) -> None:
+        """Count the trips now, and read only their counts from then on."""
+        self.buckets = stored(self.buckets, "bucket_counts")
+        self.wc = window_counts_b(self.buckets)
+
     def _only_requested(self, df: DataFrame) -> DataFrame:
         if self.slot_keys is None:
             return df
@@ -293,11 +308,15 @@ class FeatureBuild:
             .alias("by_past_weeks"),
         ).withColumn("by_last_hour", F.col("p1") > 0)
 
+    def with_popularity(self, rows: DataFrame) -> DataFrame:
+        """Rows with a cell, slot and day, and the cell's popularity where it has any."""
+        return rows.join(self.popularity(), [CELL, "day"], "left")
+
     def features(self, labelled: bool) -> DataFrame:
         """The feature row of every active (cell, slot); with the label if asked."""
         st = self.slot_table().where(F.col("by_last_hour") | F.col("by_past_weeks"))
         st = st.withColumn("day", F.date_from_unix_date(F.floor(F.col("t") / DAY_OF_BUCKET).cast("int")))
-        joined = st.join(self.popularity(), [CELL, "day"], "left")
+        joined = self.with_popularity(st)
         start = tp.bucket_start(F.col("t"))
         cols = [
             CELL,

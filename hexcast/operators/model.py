@@ -145,17 +145,17 @@ def predict(model: PipelineModel, rows: DataFrame, names: dict[str, str] | None
     return scored.select(*[F.col(f"`{c}`") for c in keep], F.col(RAW))
 
 
-def evaluate(scored: DataFrame, actual: str = LABEL, predicted: str = RAW) -> DataFrame:
-    """One row: n, mae, rmse, r2 (null when all labels are equal)."""
+def evaluate(scored: DataFrame, actual: str = LABEL, predicted: str = RAW, by: tuple[str, ...] = ()) -> DataFrame:
+    """n, mae, rmse, r2 (null when all labels are equal), in one row or one for each value of ``by``."""
     a, p = F.col(actual).cast("double"), F.col(predicted).cast("double")
-    agg = scored.where(a.isNotNull() & p.isNotNull()).agg(
+    agg = scored.where(a.isNotNull() & p.isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(a - p)).alias("mae"),
         F.avg((a - p) * (a - p)).alias("mse"),
         F.var_pop(a).alias("var"),
     )
     return agg.select(
-        "n", "mae", F.sqrt("mse").alias("rmse"),
+        *by, "n", "mae", F.sqrt("mse").alias("rmse"),
         (F.lit(1.0) - F.try_divide(F.col("mse"), F.when(F.col("var") > 0, F.col("var")))).alias("r2"),
     )
 

@@ -15,14 +15,17 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hexcast.functions import timeparts as tp
 from hexcast.functions.h3 import with_h3_boundary
 from hexcast.operators import model as mdl
-from hexcast.operators.demand import FEATURE_COLUMNS, FeatureBuild, SlotRange, history_ranges
+from hexcast.operators import seen_demand as seen
+from hexcast.operators.demand import CELL, FEATURE_COLUMNS, FeatureBuild, SlotRange, bucket_counts, history_ranges, window_counts_b
+from hexcast.session import stored
+from hexcast.sources import trip_store
 from hexcast.sources import trips as tr
 
 log = logging.getLogger(__name__)
@@ -105,8 +108,7 @@ def ingest_trip_months(trips: DataFrame, trip_files: DataFrame, first_day, last_
 
     Warns for every month without a file and fails when there is none.
     When ``out_dir`` is given the rows are stored by monthly file and start
-    date: a month's file also holds trips filed late, whose days belong to
-    the file before as well.  A rerun replaces the days of its own files.
+    date, and read back.  A rerun replaces all that its files brought before.
     """
     first_day, last_day = as_date(first_day), as_date(last_day)
     months = tr.months_between(first_day, last_day)
@@ -120,14 +122,30 @@ def ingest_trip_months(trips: DataFrame, trip_files: DataFrame, first_day, last_
     df = tr.enriched(tr.in_file_months(trips, months[0], months[-1]))
     df = df.where(F.col("start_date") <= F.lit(last_day)).select(*tr.ENRICHED_COLUMNS)
     if out_dir:
-        # One file per day, a few for the busiest.
-        salt = F.pmod(F.xxhash64("TripId"), F.lit(4))
-        df.repartition("FileMonth", "start_date", salt).write.mode("overwrite").partitionBy("FileMonth", "start_date").parquet(out_dir)
-        kept = df.sparkSession.read.parquet(out_dir)
-        df = kept.where(F.col("FileMonth").between(months[0], months[-1])).select(*tr.ENRICHED_COLUMNS)
+        # Spark splits days of many rows and joins those of few, by size.
+        trip_store.deliver(df.hint("rebalance", "start_date"), months, out_dir)
+        df = trip_store.delivered(df.sparkSession, out_dir, df.schema, months)
     return df
 
 
+def ingest_monthly_files(spark: SparkSession, folder: str, first_day, last_day, out_dir: str, json_lines: bool = False) -> list[str]:
+    """Store the trips of the monthly JSON files of a range as delivered, with start and cell.
+
+    Each file replaces what an earlier delivery of it brought.  Months without a file are warned
+    about and keep what they have; no file at all is an error.  Returns the months found.
+    """
+    trips, months = tr.read_monthly_files(spark, folder, as_date(first_day), as_date(last_day), json_lines)
+    # One task reads a whole JSON array, so rows are spread by day before their cells are computed.
+    spread = tr.with_start_date(trips).hint("rebalance", "start_date")
+    trip_store.deliver(tr.with_cell(spread).select(*tr.DELIVERED_COLUMNS), months, out_dir)
+    return months
+
+
+def ingested_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All that the monthly files stored under ``out_dir`` hold now."""
+    return trip_store.delivered(spark, out_dir, tr.DELIVERED_SCHEMA)
+
+
 # ---------------------------------------------------------------- features
 
 TRAIN_COLUMNS = FEATURE_COLUMNS + ["trip_count", "slot_date"]
@@ -152,7 +170,8 @@ def write_training_features(features: DataFrame, train_root: str, slots: SlotRan
     """Store rows by slot_date; the days of ``slots`` are replaced, others kept."""
     covered = [slots.first_day + dt.timedelta(days=i) for i in range((slots.last_day - slots.first_day).days + 1)]
     days = with_markers(with_slot_date(features).select(*TRAIN_COLUMNS), "slot_date", covered)
-    days.repartition("slot_date", F.pmod(F.xxhash64("h3_cell"), F.lit(2))).write.mode("overwrite").partitionBy("slot_date").parquet(train_root)
+    # Spark splits days of many rows and joins those of few, by size.
+    days.hint("rebalance", "slot_date").write.mode("overwrite").partitionBy("slot_date").parquet(train_root)
 
 
 def write_scoring_features(features: DataFrame, score_root: str, slot: str) -> None:
@@ -187,15 +206,59 @@ def build_training_features(trips: DataFrame, id_date, train_root: str | None =
     recorded beside the features.
     """
     period = TrainingPeriod(id_date)
-    feats = labelled_features(training_trips(trips, period), period.slots)
     if train_root is None:
-        return with_slot_date(feats).select(*TRAIN_COLUMNS)
-    write_training_features(feats, train_root, period.slots)
+        return with_slot_date(labelled_features(training_trips(trips, period), period.slots)).select(*TRAIN_COLUMNS)
+    # The trips are counted on the way into the build's 10-minute counts, which are all that it
+    # reads afterwards.
+    seen_rows = Observation("trip rows")
+    in_range = tr.with_start(tr.in_file_months(trips, period.first_file_month, period.last_file_month))
+    used = in_range.observe(seen_rows, *trip_counts(period)).where(F.to_date(tr.START_COL) <= F.lit(period.cutoff))
+    build = feature_build(used, period.slots)
+    build.store_buckets()
+    write_training_features(build.features(labelled=True), train_root, period.slots)
     days = [period.first_slot_day + dt.timedelta(days=i) for i in range(period.n_slot_days)]
-    stored = read_training_features(trips.sparkSession, train_root, days)
-    record = {"id_date": period.id_date.isoformat(), **trip_row_counts(trips, period).first().asDict(), "n_feature_rows": stored.count()}
+    rows = read_training_features(trips.sparkSession, train_root, days)
+    record = {"id_date": period.id_date.isoformat(), **seen_rows.get, "n_feature_rows": rows.count()}
     mdl.write_record(trips.sparkSession, record, f"{train_root.rstrip('/')}_row_counts_{period.id_date.isoformat()}")
-    return stored
+    return rows
+
+
+def point_in_time_features(trips: DataFrame, id_date) -> DataFrame:
+    """Training rows of id_date whose features know only the records received before their slot.
+
+    Labels count every trip, whenever it became known.  A model trained on these rows has seen
+    the past as scoring sees it, with late records still missing.
+    """
+    period = TrainingPeriod(id_date)
+    counting = tr.counting_trips(training_trips(trips, period), history_ranges(period.slots.first, period.slots.last))
+    buckets = stored(seen.seen_buckets(counting.withColumns(seen.received_before(F.col("ReceivedAt")))), "received_counts")
+    return with_slot_date(seen.SeenBuild(buckets, period.slots).features(labelled=True)).select(*TRAIN_COLUMNS)
+
+
+def slots_of(instants: DataFrame) -> DataFrame:
+    """(t, id_timestamp) of each different slot that the instants in the first column fall in."""
+    t = tp.bucket_of(F.col(instants.columns[0]).cast("timestamp"))
+    return instants.select(t.alias("t")).where("t is not null").distinct().withColumn("id_timestamp", tp.slot_id(tp.bucket_start(F.col("t"))))
+
+
+def slot_bounds(slots: DataFrame) -> SlotRange:
+    """The range from the first slot to the last.  Slot numbers don't depend on a time zone."""
+    lo, hi = slots.agg(F.min("t"), F.max("t")).first()
+    return SlotRange.numbers(lo or 0, hi or 0)
+
+
+def slot_range_features(trips: DataFrame, instants: DataFrame) -> DataFrame:
+    """Unlabelled features of every slot that one of the instants falls in, in one plan.
+
+    Each slot reads the monthly files from 24 months before its own month to that month, so
+    the counts are kept by file until it is known which slots read them.
+    """
+    slots = slots_of(instants)
+    span = slot_bounds(slots)
+    files = tr.in_file_months(trips, month_of(add_months(span.first_day, -24)), month_of(span.last_day))
+    counting = tr.counting_trips(files, history_ranges(span.first, span.last)).withColumns(seen.in_files_of(F.col("FileMonth")))
+    buckets = stored(seen.seen_buckets(counting), "file_counts")
+    return seen.SeenBuild(buckets, span, slots.select("t")).features(labelled=False).select(*FEATURE_COLUMNS)
 
 
 def build_scoring_features(trips: DataFrame, at: dt.datetime, score_root: str | None = None) -> DataFrame:
@@ -209,13 +272,15 @@ def build_scoring_features(trips: DataFrame, at: dt.datetime, score_root: str |
     return read_scoring_features(trips.sparkSession, score_root, slot)
 
 
+def trip_counts(period: TrainingPeriod) -> list:
+    """Aggregates over the trips of the period's files: all, and those up to its cutoff."""
+    return [F.count(F.lit(1)).alias("n_trip_rows_read"),
+            F.count(F.when(F.to_date(tr.START_COL) <= F.lit(period.cutoff), 1)).alias("n_trip_rows_kept")]
+
+
 def trip_row_counts(trips: DataFrame, period: TrainingPeriod) -> DataFrame:
     """One row: trips in the period's monthly files, and those up to its cutoff."""
-    in_range = tr.in_file_months(trips, period.first_file_month, period.last_file_month)
-    return tr.with_start(in_range).agg(
-        F.count(F.lit(1)).alias("n_trip_rows_read"),
-        F.count(F.when(F.to_date(tr.START_COL) <= F.lit(period.cutoff), 1)).alias("n_trip_rows_kept"),
-    )
+    return tr.with_start(tr.in_file_months(trips, period.first_file_month, period.last_file_month)).agg(*trip_counts(period))
 
 
 def stage_row_counts(trips: DataFrame, trip_files: DataFrame, id_date) -> DataFrame:
@@ -323,50 +388,60 @@ def score_next_hour(trips: DataFrame, at: dt.datetime, model_root: str, out_root
     ).json(f"{out_root.rstrip('/')}/{slot}")
 
 
-def requested_slots(run_requests: DataFrame, mode: str = "score") -> DataFrame:
-    """(slot, id_timestamp) once per distinct 10-minute slot of the requests."""
-    at = F.col("requested_at").cast("timestamp")
-    return (run_requests.where(F.col("mode") == mode)
-            .select(tp.slot_of(at).alias("slot")).distinct()
-            .select("slot", tp.slot_id(F.col("slot")).alias("id_timestamp")))
+PREDICTION_SCHEMA = "id_timestamp string, h3_cell string, trip_count_predict_raw double, trip_count_predict bigint"
+
+
+def requested_instants(run_requests: DataFrame, mode: str = "score") -> DataFrame:
+    return run_requests.where(F.col("mode") == mode).select("requested_at")
 
 
 def score_requested_slots(trips: DataFrame, run_requests: DataFrame, model_root: str,
                           out_root: str | None = None) -> DataFrame:
-    """Next-hour forecasts for every requested slot, one model for all.
+    """Next-hour forecasts for every requested slot, with one model and one feature plan for all.
 
-    Requests are grouped by the month of their slot (which fixes the monthly
-    files a slot may read); each group is one feature build restricted to
-    its requested slots, not one job per slot.
+    When stored, each slot has its own folder of JSON Lines.  Every requested slot's folder is
+    replaced, also by nothing: a blank record stands in it then.  Folders of other slots are
+    left alone, and not read.
     """
-    spark = trips.sparkSession
-    model = mdl.load_current(model_root)
-    slots = requested_slots(run_requests).select(
-        "id_timestamp", tp.bucket_of(F.col("slot")).alias("t"), tp.month_text(F.col("slot")).alias("month"),
-        F.col("slot"))
-    months = sorted(r.month for r in slots.select("month").distinct().collect())
-    out = None
-    for month in months:
-        keys = slots.where(F.col("month") == month)
-        bounds = keys.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).first()
-        lo = bounds.lo.replace(tzinfo=None) if bounds.lo.tzinfo else bounds.lo
-        hi = bounds.hi.replace(tzinfo=None) if bounds.hi.tzinfo else bounds.hi
-        rng = SlotRange(lo, hi + dt.timedelta(minutes=10))
-        first_day, _ = month_days(month)
-        feats = feature_build(scoring_trips(trips, dt.datetime.combine(first_day, dt.time())), rng,
-                              keys.select("t")).features(labelled=False)
-        pred = with_rounded(mdl.predict(model, feats)).select(*PREDICTION_COLUMNS)
-        out = pred if out is None else out.unionByName(pred)
-    if out is None:
-        return spark.createDataFrame([], "id_timestamp string, h3_cell string, "
-                                         "trip_count_predict_raw double, trip_count_predict bigint")
+    feats = slot_range_features(trips, requested_instants(run_requests))
+    out = with_rounded(mdl.predict(mdl.load_current(model_root), feats)).select(*PREDICTION_COLUMNS)
     if out_root is None:
         return out
-    out.withColumn("slot_folder", F.col("id_timestamp")).write.mode("overwrite").partitionBy("slot_folder") \
-        .json(out_root)
-    return spark.read.schema("id_timestamp string, h3_cell string, trip_count_predict_raw double, "
-                             "trip_count_predict bigint, slot_folder string").json(out_root) \
-        .select(*PREDICTION_COLUMNS)
+    slots = slots_of(requested_instants(run_requests)).select(F.col("id_timestamp").alias("slot_folder"))
+    out = out.withColumn("slot_folder", F.col("id_timestamp")).unionByName(slots, allowMissingColumns=True)
+    out.hint("rebalance", "slot_folder").write.mode("overwrite").partitionBy("slot_folder").json(out_root)
+    return read_requested_forecasts(trips.sparkSession, run_requests, out_root)
+
+
+def read_requested_forecasts(spark: SparkSession, run_requests: DataFrame, out_root: str) -> DataFrame:
+    """The written forecasts of the requested slots."""
+    slots = slots_of(requested_instants(run_requests)).select(F.col("id_timestamp").alias("slot_folder"))
+    written = spark.read.schema(f"{PREDICTION_SCHEMA}, slot_folder string").json(out_root).where("h3_cell is not null")
+    # At most 144 slots a day are asked for.
+    return written.join(F.broadcast(slots), "slot_folder", "left_semi").select(*PREDICTION_COLUMNS)
+
+
+def actual_counts(trips: DataFrame, slots: DataFrame) -> DataFrame:
+    """(id_timestamp, h3_cell, trip_count): trips that started in the hour of each slot of ``slots_of``."""
+    span = slot_bounds(slots)
+    counting = tr.counting_trips(trips, [(span.first, span.last + dt.timedelta(hours=1))])
+    hours = window_counts_b(bucket_counts(counting)).withColumnRenamed("s", "t")
+    return hours.join(F.broadcast(slots), "t").select("id_timestamp", CELL, F.col("n").alias("trip_count"))
+
+
+def settle_requested_forecasts(trips: DataFrame, run_requests: DataFrame, predictions_root: str) -> DataFrame:
+    """The written forecasts of all requested slots beside the trips that then started.
+
+    Cells without a forecast have a row too if they had trips, so that a slot's trip counts add
+    up to all its demand.
+    """
+    written = read_requested_forecasts(trips.sparkSession, run_requests, predictions_root).withColumn("has_forecast", F.lit(True))
+    actual = actual_counts(trips, slots_of(requested_instants(run_requests)))
+    rows = written.join(actual, ["id_timestamp", CELL], "full").withColumns({
+        "has_forecast": F.coalesce("has_forecast", F.lit(False)), "trip_count": F.coalesce("trip_count", F.lit(0)).cast("long")})
+    score = lambda p: F.when(F.col("has_forecast"), tp.proximity(F.col("trip_count"), F.col(p)))
+    return rows.select("id_timestamp", CELL, "has_forecast", "trip_count_predict_raw", "trip_count_predict", "trip_count",
+                       score("trip_count_predict_raw").alias("raw_accuracy"), score("trip_count_predict").alias("round_accuracy"))
 
 
 def accuracy_columns(actual: str = "trip_count", predicted: str = "trip_count_predict") -> dict:
@@ -402,6 +477,17 @@ def next_month_start(d: dt.date) -> dt.date:
     return d if d.day == 1 else add_months(d.replace(day=1), 1)
 
 
+def train_test_quality(trips: DataFrame, id_date, model_root: str) -> DataFrame:
+    """Quality of the model of id_date on the rows that it was trained on and on those held out.
+
+    A model that does much better on the former has learned them by heart.
+    """
+    d = as_date(id_date).isoformat()
+    rows = build_training_features(trips, id_date).withColumn("side", F.when(mdl.split_flag(), "test").otherwise("train"))
+    scored = mdl.predict(PipelineModel.load(mdl.dated_path(model_root, d)), rows)
+    return mdl.evaluate(scored, by=("side",)).select(F.lit(d).alias("id_date"), "side", F.col("n").alias("n_rows"), "mae", "rmse", "r2")
+
+
 def time_split_evaluation(trips: DataFrame, id_date, model_root: str) -> DataFrame:
     """Model of id_date measured on every slot of the following calendar month."""
     d = as_date(id_date)

@@ -202,6 +202,19 @@ def uncovered_demand(spark, folder):
                                                  F.col("n_target_trips").cast("double"))).alias("uncovered_share"))
 
 
+def cell_coverage_gaps(spark, folder):
+    """Cells that had trips but no forecast row, by day and part of day."""
+    from hexcast.functions import timeparts as tp
+    st = _log_build(spark, folder).slot_table().where(F.col("lab") > 0)
+    gap = ~(F.col("by_last_hour") | F.col("by_past_weeks"))
+    start = tp.bucket_start(F.col("t"))
+    rows = st.groupBy(F.to_date(start).alias("day"), tp.part_of_day(start).alias("part_of_day"), "h3_cell").agg(
+        F.count_if(gap).alias("n_gap_slots"), F.count(F.lit(1)).alias("n_target_slots"),
+        F.coalesce(F.sum(F.when(gap, F.col("lab"))), F.lit(0)).cast("long").alias("missed_slot_trips"))
+    # Every trip lies in the target hours of six slots.
+    return rows.where("n_gap_slots > 0").withColumn("missed_trips", F.col("missed_slot_trips") / F.lit(6.0))
+
+
 def slot_features(spark, folder):
     return _log_build(spark, folder).features(labelled=False)
 
@@ -218,6 +231,15 @@ def build_scoring_features(spark, folder):
     return jobs.build_scoring_features(trips(spark, folder), SCORE_AT, work(spark, folder, "features_score"))
 
 
+def point_in_time_training_features(spark, folder):
+    return jobs.point_in_time_features(trips(spark, folder), ID_DATE)
+
+
+def slot_range_features(spark, folder):
+    """Features of the slots that the scoring requests fall in."""
+    return jobs.slot_range_features(trips(spark, folder), jobs.requested_instants(table(spark, folder, "run_requests")))
+
+
 def stage_row_counts(spark, folder):
     return jobs.stage_row_counts(trips(spark, folder), table(spark, folder, "trip_files"), ID_DATE)
 
@@ -307,6 +329,16 @@ def score_requested_slots(spark, folder):
                                       work(spark, folder, "predictions_requested"))
 
 
+def settle_requested_forecasts(spark, folder):
+    score_requested_slots(spark, folder)
+    return jobs.settle_requested_forecasts(trips(spark, folder), table(spark, folder, "run_requests"),
+                                           work(spark, folder, "predictions_requested"))
+
+
+def train_test_quality(spark, folder):
+    return jobs.train_test_quality(trips(spark, folder), ID_DATE, ensure_current_model(spark, folder))
+
+
 def backtest_month(spark, folder):
     root = ensure_current_model(spark, folder)
     return jobs.backtest_month(trips(spark, folder), BACKTEST_MONTH, root, work(spark, folder, "reviewed"))

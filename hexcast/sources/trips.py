@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from hexcast.functions import timeparts as tp
 from hexcast.functions.h3 import with_h3_cell
+from hexcast.sources.trip_store import exists
 
 log = logging.getLogger(__name__)
 
@@ -63,35 +64,28 @@ def file_name(month: str) -> str:
     return f"data-{month}-01.json"
 
 
-def read_trip_files(spark: SparkSession, folder: str, first_day: dt.date, last_day: dt.date,
-                    json_lines: bool = False) -> DataFrame:
-    """Read ``data-YYYY-MM-01.json`` for each month of the range.
+def read_monthly_files(spark: SparkSession, folder: str, first_day: dt.date, last_day: dt.date,
+                       json_lines: bool = False) -> tuple[DataFrame, list[str]]:
+    """The records of ``data-YYYY-MM-01.json`` for each month of the range, and the months found.
 
     Months without a file are logged and skipped; no file at all raises
     :class:`NoTripFilesError`.  Files hold a JSON array of records (or JSON
     Lines, which splits across tasks); the fixed schema means nothing is
     inferred.  Paths go through Hadoop's FileSystem, so any URI works.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    paths, missing = [], []
+    found = []
     for month in months_between(first_day, last_day):
-        p = f"{folder.rstrip('/')}/{file_name(month)}"
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).exists(hp):
-            paths.append((month, p))
+        if exists(spark, f"{folder.rstrip('/')}/{file_name(month)}"):
+            found.append(month)
         else:
-            missing.append(month)
-    for month in missing:
-        log.warning("no trip file for %s", month)
-    if not paths:
+            log.warning("no trip file for %s", month)
+    if not found:
         raise NoTripFilesError(f"no trip files under {folder} for {first_day}..{last_day}")
-    reader = spark.read.schema(RECORD_SCHEMA)
-    if not json_lines:
-        reader = reader.option("multiLine", True)
-    df = reader.json([p for _, p in paths])
+    # Arrival times are read as text, since their fraction can have any length.
+    schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "ReceivedAt" else f for f in RECORD_SCHEMA])
+    df = spark.read.schema(schema).option("multiLine", not json_lines).json([f"{folder.rstrip('/')}/{file_name(m)}" for m in found])
     month = F.regexp_extract(F.input_file_name(), r"data-(\d{4}-\d{2})-01\.json", 1)
-    return df.withColumn("FileMonth", month).withColumn("ExportedAt", F.lit(None).cast("timestamp_ntz"))
+    return df.withColumns({"FileMonth": month, "ReceivedAt": F.col("ReceivedAt").cast("timestamp")}), found
 
 
 def in_file_months(trips: DataFrame, first_month: str, last_month: str) -> DataFrame:
@@ -105,6 +99,11 @@ def with_start(trips: DataFrame) -> DataFrame:
     return trips.withColumn(STATUS_COL, status).withColumn(START_COL, instant)
 
 
+def with_start_date(trips: DataFrame) -> DataFrame:
+    """Add start_date_full and its UTC date, both null where the start doesn't parse."""
+    return with_start(trips).withColumn("start_date", F.to_date(START_COL)).drop(STATUS_COL)
+
+
 def usable_position() -> Column:
     lat, lng = F.col("LatitudeStart"), F.col("LongitudeStart")
     return lat.isNotNull() & lng.isNotNull() & (F.abs(lat) <= 90.0) & (F.abs(lng) <= 180.0)
@@ -143,6 +142,16 @@ ENRICHED_COLUMNS = [
 ]
 
 
+#: What the store of delivered monthly files keeps of a trip.
+DELIVERED_SCHEMA = T.StructType([
+    *[f for f in TRIP_SCHEMA if f.name in ("TripId", "SpecifiedStartDate", "LatitudeStart", "LongitudeStart")],
+    *[f for f in TRIP_SCHEMA if f.name in ("Status", "Note", "FileMonth")],
+    T.StructField("ReceivedAt", T.TimestampType()), T.StructField(START_COL, T.TimestampType()),
+    T.StructField("start_date", T.DateType()), T.StructField(CELL_COL, T.StringType()),
+])
+DELIVERED_COLUMNS = DELIVERED_SCHEMA.names
+
+
 def counting_trips(trips: DataFrame, start_ranges: list[tuple[dt.datetime, dt.datetime]] | None = None) -> DataFrame:
     """The rows that count toward demand: (TripId, h3_cell, start, FileMonth, ReceivedAt).
 
@@ -150,7 +159,8 @@ def counting_trips(trips: DataFrame, start_ranges: list[tuple[dt.datetime, dt.da
     half-open ranges; the filter sits below the cell projection, so cells
     are computed only for rows a plan needs.
     """
-    df = with_start(trips).where(F.col(START_COL).isNotNull() & usable_position())
+    df = trips if START_COL in trips.columns else with_start(trips)
+    df = df.where(F.col(START_COL).isNotNull() & usable_position())
     if start_ranges:
         cond = None
         for lo, hi in start_ranges:
