@@ -339,6 +339,12 @@ def metrics_frame(spark: SparkSession, records: list[dict]) -> DataFrame:
     return spark.createDataFrame([tuple(r[c] for c in METRIC_COLUMNS) for r in records], schema)
 
 
+def training_days(run_requests: DataFrame) -> list[dt.date]:
+    """The different days of the training requests, in order; a model is trained at most once a day."""
+    day = F.to_date(F.col("requested_at").cast("timestamp")).alias("day")
+    return sorted(r.day for r in run_requests.where(F.col("mode") == "train").select(day).distinct().collect())
+
+
 def monthly_retraining(trips: DataFrame, run_requests: DataFrame, model_root: str, **gbt_overrides) -> DataFrame:
     """One training per distinct requested training day.
 
@@ -346,9 +352,7 @@ def monthly_retraining(trips: DataFrame, run_requests: DataFrame, model_root: st
     idle, so the days train side by side.  Models are published in date
     order: the last becomes the current one.
     """
-    days = sorted({r.id_date for r in run_requests.where(F.col("mode") == "train")
-                   .select(F.to_date(F.col("requested_at").cast("timestamp")).alias("id_date"))
-                   .distinct().collect()})
+    days = training_days(run_requests)
     if not days:
         return metrics_frame(trips.sparkSession, [])
     roots = [f"{model_root.rstrip('/')}/features_train_{d.isoformat()}" for d in days]
@@ -361,6 +365,37 @@ def monthly_retraining(trips: DataFrame, run_requests: DataFrame, model_root: st
     return out
 
 
+def run_values(spark: SparkSession, model_root: str, days: list[dt.date]) -> DataFrame:
+    """(id_date, kind, name, value): what the training runs of the days recorded beside their
+    models, their metrics on held-out rows and the share of each input."""
+    paths = [mdl.dated_path(model_root, d.isoformat()) for d in days]
+    names = ["mae", "rmse", "r2", "n_test_samples"]
+    metrics = spark.read.schema("id_date string, " + ", ".join(f"{n} double" for n in names)).json([f"{p}_metrics" for p in paths])
+    shares = spark.read.schema("feature string, importance_pct double").json([f"{p}_importance" for p in paths])
+    day = F.regexp_extract(F.input_file_name(), mdl.dated_path("", r"(\d{4}-\d{2}-\d{2})") + "_importance", 1)
+    return metrics.unpivot("id_date", names, "name", "value").select("id_date", F.lit("metric").alias("kind"), "name", "value").union(
+        shares.select(day, F.lit("importance"), "feature", "importance_pct"))
+
+
+def retraining_drift_report(spark: SparkSession, model_root: str, days: list[dt.date]) -> DataFrame:
+    """Each training run's metrics and input shares beside those of the month before.
+
+    A month can have several runs; the latest one stands for it.  A run without any in the month
+    before has nothing to compare with.
+    """
+    schema = "id_date string, previous_id_date string, kind string, name string, value double, previous_value double, change double"
+    if not days:
+        return spark.createDataFrame([], schema)
+    values = stored(run_values(spark, model_root, days), "run_values")
+    month = F.trunc(F.to_date("id_date"), "month")
+    runs = values.select("id_date", month.alias("month")).distinct()
+    latest = runs.groupBy(F.add_months("month", 1).alias("month")).agg(F.max("id_date").alias("previous_id_date"))
+    before = values.select(F.col("id_date").alias("previous_id_date"), "kind", "name", F.col("value").alias("previous_value"))
+    return (values.join(runs.join(latest, "month", "left").drop("month"), "id_date").join(before, ["previous_id_date", "kind", "name"], "left")
+            .withColumn("change", F.col("value") - F.col("previous_value"))
+            .select("id_date", "previous_id_date", "kind", "name", "value", "previous_value", "change"))
+
+
 PREDICTION_COLUMNS = ["id_timestamp", "h3_cell", "trip_count_predict_raw", "trip_count_predict"]
 
 

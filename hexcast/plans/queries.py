@@ -25,6 +25,7 @@ from hexcast.operators.demand import SlotRange
 from hexcast.plans import jobs
 from hexcast.session import prepare, work_root
 from hexcast.sources import trips as tr
+from hexcast.sources.trip_store import exists
 
 # Default parameters.
 LOG_SLOTS = SlotRange(dt.datetime(2024, 1, 1), dt.datetime(2025, 7, 1))  # the whole trip log
@@ -51,18 +52,16 @@ def reviewed(spark, folder) -> DataFrame:
 
 
 def work(spark: SparkSession, folder: str, *parts: str) -> str:
-    """A path for stored outputs of this input folder."""
+    """A path for stored outputs of this input folder.  When its trips are replaced, the path
+    changes too, so that no output of other trips is taken for theirs."""
+    trips_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/trips.parquet")
+    status = trips_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(trips_path)
     path = os.path.normpath(folder)
-    name = f"{os.path.basename(path) or 'data'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    version = f"{path} {status.getModificationTime()} {status.getLen()}"
+    name = f"{os.path.basename(path) or 'data'}-{hashlib.sha256(version.encode()).hexdigest()[:12]}"
     return "/".join([work_root(spark), name, *parts])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
-
-
 def model_root(spark, folder) -> str:
     return work(spark, folder, "models")
 
@@ -70,7 +69,7 @@ def model_root(spark, folder) -> str:
 def ensure_current_model(spark, folder) -> str:
     """The model folder, training the default run first when it has no model."""
     root = model_root(spark, folder)
-    if not _exists(spark, mdl.current_path(root)):
+    if not exists(spark, mdl.current_path(root)):
         jobs.train_demand_model(trips(spark, folder), ID_DATE, root).collect()
     return root
 
@@ -273,7 +272,7 @@ def write_feature_partitions(spark, folder):
 
 def read_feature_slots(spark, folder):
     root = work(spark, folder, "features_runs_train")
-    if not _exists(spark, root):
+    if not exists(spark, root):
         write_feature_partitions(spark, folder)
     days = [dt.date(2025, 4, 10), dt.date(2025, 4, 16), dt.date(2025, 5, 10)]
     return jobs.read_training_features(spark, root, days)
@@ -286,11 +285,16 @@ def train_demand_model(spark, folder):
 
 
 def save_model_versions(spark, folder):
-    """The dated and current model folders of a training run, with the metrics record."""
+    """A model of the default run in its two places: the dated and the current folder, each with
+    the quality that the model loaded from there has on the run's held-out rows."""
     root = ensure_current_model(spark, folder)
-    dated = mdl.dated_path(root, ID_DATE)
-    return spark.createDataFrame(
-        [(ID_DATE, dated, mdl.current_path(root))], "id_date string, model_file string, current_file string")
+    held_out = jobs.build_training_features(trips(spark, folder), ID_DATE).where(mdl.split_flag())
+    saved = None
+    for version, path in (("dated", mdl.dated_path(root, ID_DATE)), ("current", mdl.current_path(root))):
+        quality = mdl.evaluate(mdl.predict(mdl.PipelineModel.load(path), held_out))
+        row = quality.select(F.lit(ID_DATE).alias("id_date"), F.lit(version).alias("version"), F.lit(path).alias("model_file"), "mae", "rmse", "r2")
+        saved = row if saved is None else saved.union(row)
+    return saved
 
 
 def load_current_model(spark, folder):
@@ -349,6 +353,14 @@ def monthly_retraining(spark, folder):
                                    work(spark, folder, "models_monthly"))
 
 
+def retraining_drift_report(spark, folder):
+    """Trains the requested days first where their models aren't there yet."""
+    root, days = work(spark, folder, "models_monthly"), jobs.training_days(table(spark, folder, "run_requests"))
+    if not all(exists(spark, f"{mdl.dated_path(root, d.isoformat())}_importance/_SUCCESS") for d in days):
+        monthly_retraining(spark, folder)
+    return jobs.retraining_drift_report(spark, root, days)
+
+
 def time_split_evaluation(spark, folder):
     root = ensure_current_model(spark, folder)
     return jobs.time_split_evaluation(trips(spark, folder), ID_DATE, root)
@@ -377,8 +389,9 @@ def write_prediction_files(spark, folder):
     pred = r.select("id_timestamp", "h3_cell", F.col("trip_count_predict").alias("trip_count_predict_raw"))
     pred = jobs.with_rounded(pred)
     pred.withColumn("slot", F.col("id_timestamp")).write.mode("overwrite").partitionBy("slot").json(out)
-    return spark.read.schema("id_timestamp string, h3_cell string, trip_count_predict_raw double, "
-                             "trip_count_predict bigint, slot string").json(out).select(*jobs.PREDICTION_COLUMNS)
+    slots = pred.select(F.col("id_timestamp").alias("slot")).distinct()
+    written = spark.read.schema(f"{jobs.PREDICTION_SCHEMA}, slot string").json(out)
+    return written.join(slots, "slot", "left_semi").select(*jobs.PREDICTION_COLUMNS)
 
 
 def round_predictions(spark, folder):

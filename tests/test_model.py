@@ -77,3 +77,31 @@ def test_days_train_side_by_side_and_the_last_becomes_current(spark, scratch):
     runs = jobs.monthly_retraining(trips, asked, scratch, maxIter=2).collect()
     assert [r.id_date for r in runs] == ["2025-05-01", "2025-06-01"]
     assert mdl.load_current(scratch).stages[-1].toDebugString == mdl.PipelineModel.load(runs[1].model_file).stages[-1].toDebugString
+    drift = jobs.retraining_drift_report(spark, scratch, jobs.training_days(asked)).collect()
+    assert len(drift) == 2 * 28 and {(r.id_date, r.previous_id_date) for r in drift} == {("2025-05-01", None), ("2025-06-01", "2025-05-01")}
+    of = {(r.id_date, r.name): r for r in drift}
+    assert of["2025-06-01", "mae"].value == runs[1].mae and of["2025-06-01", "mae"].previous_value == runs[0].mae
+    shares = [{r.feature: r.importance_pct for r in mdl.importance(spark, mdl.PipelineModel.load(run.model_file)).collect()} for run in runs]
+    assert all(abs(of["2025-06-01", name].change - (share - shares[0][name])) < 1e-9 for name, share in shares[1].items())
+
+
+def test_forecasts_are_settled_with_all_that_happened(spark, scratch):
+    """A made-up week of noon trips at one place, and one elsewhere that no forecast expects."""
+    rows = [(i, f"2025-0{4 + d // 30}-{1 + d % 30:02d}T12:05:00Z", -6.8, 39.2, f"2025-0{4 + d // 30}") for i, d in enumerate([8, 15, 22, 29, 36, 36])]
+    rows.append((9, "2025-05-07T12:30:00Z", -6.9, 39.3, "2025-05"))
+    trips = spark.createDataFrame(rows, "TripId long, SpecifiedStartDate string, LatitudeStart double, LongitudeStart double, FileMonth string").withColumn("ReceivedAt", F.lit(dt.datetime(2025, 4, 1)).cast("timestamp_ntz"))
+    jobs.train_demand_model(trips, "2025-05-01", scratch, maxIter=1).collect()
+    asked = lambda *at: spark.createDataFrame([("score", a) for a in at], "mode string, requested_at timestamp_ntz")
+    noon = dt.datetime(2025, 5, 7, 12)
+    out = f"{scratch}/predictions"
+    both = jobs.score_requested_slots(trips, asked(noon, noon + dt.timedelta(minutes=3), noon - dt.timedelta(days=7)), scratch, out).collect()
+    assert sorted(r.id_timestamp for r in both) == ["2025_04_30_12_00_00", "2025_05_07_12_00_00"]
+    # Slots that are no longer asked for stay on disk and out of the answer.
+    requests = asked(noon + dt.timedelta(minutes=9), noon + dt.timedelta(hours=8))
+    assert [r.id_timestamp for r in jobs.score_requested_slots(trips, requests, scratch, out).collect()] == ["2025_05_07_12_00_00"]
+    settled = sorted(jobs.settle_requested_forecasts(trips, requests, out).collect(), key=lambda r: not r.has_forecast)
+    assert [(r.has_forecast, r.trip_count) for r in settled] == [(True, 2), (False, 1)]
+    p = settled[0].trip_count_predict_raw
+    assert abs(settled[0].raw_accuracy - (1 - abs(2 - p) / max(2, abs(p)))) < 1e-9 and settled[1].raw_accuracy is None
+    quality = {r.side: r for r in jobs.train_test_quality(trips, "2025-05-01", scratch).collect()}
+    assert sum(r.n_rows for r in quality.values()) == jobs.build_training_features(trips, "2025-05-01").count()
