@@ -1,11 +1,14 @@
 """Credentials in texts: fixed patterns, and strings of a format learned from their matches.
 
 What the patterns find are the labelled credentials.  An automaton per kind is inferred from
-a bounded sample of them, and every other long token with a letter is scored by it.  A token
-counts as a secret when it is as likely as all but the oddest of the samples, and likelier a
-random string of that format than an ordinary word, by the pairs of characters in the texts.
-
-A null text counts as empty.  Spans are code points, the end exclusive.
+a bounded sample of them, whole, and every other long token is scored by it.  A token counts as
+a secret when it is as likely as all but the oddest of the samples, and likelier a random string
+of that format than an ordinary word or number, by the pairs of characters in the texts.
+
+A null text counts as empty, and very long texts are searched whole.  Repeated rows each get their
+text's result; without enough credentials to learn from, as in an empty table, only the patterns
+count.  A column that has the result's name already is replaced.  Spans are code points, the end
+exclusive.
 """
 
 from __future__ import annotations
@@ -52,7 +55,7 @@ def known_secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     def matches(texts: pa.Array) -> pa.Array:
         return pa.array([[dict(zip(SPAN.elementType.names, s)) for s in find_patterns(t.as_py() or "")] for t in texts], SPAN_ARROW)
 
-    found = docs.select(F.explode(matches("text")).alias("s")).select("s.kind", F.substring("s.secret", 1, 200).alias("secret")).distinct()
+    found = docs.select(F.explode(matches("text")).alias("s")).select("s.kind", "s.secret").distinct()
     first = Window.partitionBy("kind").orderBy(F.xxhash64("secret"), "secret")
     return found.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= sample).drop("_rank")
 
@@ -61,7 +64,8 @@ SPAN_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), (
 
 
 def word_pairs(docs: DataFrame) -> np.ndarray:
-    """Log-probability of each character after another one in the tokens without a digit."""
+    """Log-probability of each character after another one in the words and numbers: the tokens
+    without a digit, and those of digits only."""
     inside = np.isin(np.arange(256), CHARACTERS)
 
     def count(batches):
@@ -70,7 +74,8 @@ def word_pairs(docs: DataFrame) -> np.ndarray:
             for _, _, data, offsets in scan.slices(batch["text"]):
                 starts, ends = scan.spans(inside[data], offsets)
                 digits = np.concatenate([[0], np.cumsum((data - np.uint8(48)) < 10)])
-                plain = digits[starts] == digits[ends]
+                held = digits[ends] - digits[starts]
+                plain = (held == 0) | (held == ends - starts)
                 at = scan.ragged(starts[plain], ends[plain] - starts[plain] - 1)
                 total += np.bincount(data[at].astype(np.int64) * 128 + data[at + 1], minlength=1 << 14)
         pairs = np.flatnonzero(total)
@@ -119,7 +124,7 @@ def find(text: str, formats: list[Format]) -> list[tuple[str, int, int, str]]:
     found = find_patterns(text)
     for m in CANDIDATE.finditer(text):
         token, (start, end) = m[0], m.span()
-        if not re.search("[A-Za-z]", token) or any(s < end and start < e for _, s, e, _ in found):
+        if any(s < end and start < e for _, s, e, _ in found):
             continue
         if any(f.fits(token) for f in formats):
             found.append((LEARNED, start, end, token))

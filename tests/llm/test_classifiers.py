@@ -135,6 +135,29 @@ def test_bare_keys_with_few_digits_are_found_and_words_are_not(spark):
     assert secrets.find(words, formats) == []
 
 
+def test_formats_are_learned_from_whole_credentials(spark):
+    """All credentials here are random strings made up for the test."""
+    r = random.Random(4)
+    start = "".join(r.choice("0123456789abcdef") for _ in range(250))
+    ends = ["".join(r.choice("0123456789abcdef") for _ in range(12)) for _ in range(30)]
+    docs = spark.createDataFrame([(i, start + end) for i, end in enumerate([*ends, ends[0]])], "doc_id long, text string")
+    assert {row["secret"] for row in secrets.known_secrets(docs).collect()} == {start + end for end in ends}
+
+
+def test_numbers_are_scored_and_ordinary(spark):
+    """All credentials and numbers here are random strings made up for the test."""
+    r = random.Random(8)
+    number = lambda n: "".join(r.choice("0123456789") for _ in range(n))
+    key = lambda n: "".join(r.choice("0123456789abcdefABCDEF") for _ in range(n))
+    docs = spark.createDataFrame([(i, f"call {number(13)} or {number(12)} on {number(14)}, token: {key(16)}") for i in range(200)], "doc_id long, text string")
+    formats = secrets.learn_formats(docs)
+    assert all(secrets.find(f"order {number(n)} is here", formats) == [] for n in (12, 14, 16) for _ in range(50))
+    # Where words are all that is ordinary, a long number of a learned format stands out.
+    words = spark.createDataFrame([(i, f"some ordinary words, token: {number(16)}") for i in range(200)], "doc_id long, text string")
+    formats = [secrets.Format(f.automaton, f.least, [[-9.0] * 128] * 128) for f in secrets.learn_formats(words)]
+    assert secrets.find("order 4929123412341234 is here", formats) == [("format", 6, 22, "4929123412341234")]
+
+
 def test_automaton_generalises():
     r = random.Random(2)
     sample = ["ab-" + "".join(r.choice("0123456789") for _ in range(8)) for _ in range(200)]
