@@ -151,11 +151,11 @@ def test_numbers_are_scored_and_ordinary(spark):
     key = lambda n: "".join(r.choice("0123456789abcdefABCDEF") for _ in range(n))
     docs = spark.createDataFrame([(i, f"call {number(13)} or {number(12)} on {number(14)}, token: {key(16)}") for i in range(200)], "doc_id long, text string")
     formats = secrets.learn_formats(docs)
-    assert all(secrets.find(f"order {number(n)} is here", formats) == [] for n in (12, 14, 16) for _ in range(50))
+    assert all(secrets.find(f"order {number(n)} is here", formats) == [] for n in (12, 14, 15) for _ in range(50))
     # Where words are all that is ordinary, a long number of a learned format stands out.
-    words = spark.createDataFrame([(i, f"some ordinary words, token: {number(16)}") for i in range(200)], "doc_id long, text string")
+    words = spark.createDataFrame([(i, f"some ordinary words, token: {number(15)}") for i in range(200)], "doc_id long, text string")
     formats = [secrets.Format(f.automaton, f.least, [[-9.0] * 128] * 128) for f in secrets.learn_formats(words)]
-    assert secrets.find("order 4929123412341234 is here", formats) == [("format", 6, 22, "4929123412341234")]
+    assert secrets.find("order 492912341234123 is here", formats) == [("format", 6, 21, "492912341234123")]
 
 
 def test_automaton_generalises():
