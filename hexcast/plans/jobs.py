@@ -235,6 +235,35 @@ def point_in_time_features(trips: DataFrame, id_date) -> DataFrame:
     return with_slot_date(seen.SeenBuild(buckets, period.slots).features(labelled=True)).select(*TRAIN_COLUMNS)
 
 
+def refresh_training_features(trips: DataFrame, month: str, train_root: str) -> DataFrame:
+    """Bring stored training features up to date after the monthly file ``month`` was delivered.
+
+    Besides the month's own slots this touches those of the three months before: the file holds
+    trips filed late, and completes the last labels.  Only days with a new or changed row are
+    written again, so a repeated delivery writes nothing.  Returns the new and changed rows with
+    their ``change``, 'added' or 'changed'.
+    """
+    first, last = month_days(month)
+    slots = SlotRange.days(add_months(first, -3), last)
+    build = feature_build(trips.where(F.col("FileMonth") <= month), slots)
+    build.store_buckets()
+    wanted = stored(with_slot_date(build.features(labelled=True)).select(*TRAIN_COLUMNS), "wanted_features")
+    keys, values = ["slot_date", CELL, "id_timestamp"], [c for c in TRAIN_COLUMNS if c not in ("slot_date", CELL, "id_timestamp")]
+    old = wanted.limit(0)
+    if trip_store.exists(trips.sparkSession, train_root):
+        days = [slots.first_day + dt.timedelta(days=i) for i in range((last - slots.first_day).days + 1)]
+        old = read_training_features(trips.sparkSession, train_root, days)
+    old = old.select(*keys, F.struct(*[F.col(f"`{c}`") for c in values]).alias("old"))
+    now = F.struct(*[F.col(f"`{c}`") for c in values])
+    change = F.when(F.col("old").isNull(), "added").when(~now.eqNullSafe(F.col("old")), "changed")
+    changes = stored(wanted.join(old, keys, "left").withColumn("change", change).where("change is not null").drop("old"), "changed_features")
+    # At most four months of days.
+    days = F.broadcast(changes.select("slot_date").distinct())
+    rewritten = wanted.join(days, "slot_date", "left_semi").select(*TRAIN_COLUMNS).hint("rebalance", "slot_date")
+    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot_date").parquet(train_root)
+    return changes.select(*FEATURE_COLUMNS, "trip_count", "change")
+
+
 def slots_of(instants: DataFrame) -> DataFrame:
     """(t, id_timestamp) of each different slot that the instants in the first column fall in."""
     t = tp.bucket_of(F.col(instants.columns[0]).cast("timestamp"))
@@ -554,6 +583,24 @@ def naive_baseline_backtest(trips: DataFrame, month: str) -> DataFrame:
     )
 
 
+def grid_resolution_comparison(trips: DataFrame, month: str, resolutions: tuple[int, ...] = (6, 7, 8)) -> DataFrame:
+    """What a forecast of the month would deal with at each hexagon size: its rows, how many of them
+    stay empty, the demand they cover, and how well last week's average does on them."""
+    slots = SlotRange.days(*month_days(month))
+    active = F.col("by_last_hour") | F.col("by_past_weeks")
+    n, p = F.when(active, F.col("lab")), F.col("1_weeks_back_moving_avg")
+    out = None
+    for res in resolutions:
+        rows = FeatureBuild(tr.counting_trips(trips, history_ranges(slots.first, slots.last), res), slots).slot_table()
+        totals = rows.agg(F.count_distinct(F.when(active, F.col(CELL))).alias("n_cells"), F.count(n).alias("n_rows"), F.avg((n == 0).cast("double")).alias("zero_share"),
+                          F.avg(n).alias("mean_trip_count"), F.try_divide(F.sum(n), F.sum("lab")).cast("double").alias("covered_share"),
+                          F.avg(F.abs(n - p)).alias("baseline_mae"), F.avg((n - p) * (n - p)).alias("mse"), F.var_pop(n).alias("var"))
+        r2 = F.lit(1.0) - F.try_divide(F.col("mse"), F.when(F.col("var") > 0, F.col("var")))
+        row = totals.where("n_rows > 0").select(F.lit(res).alias("resolution"), "n_cells", "n_rows", "zero_share", "mean_trip_count", "covered_share", "baseline_mae", r2.alias("baseline_r2"))
+        out = row if out is None else out.union(row)
+    return out
+
+
 def rescore_reviewed(scored: DataFrame, model_root: str) -> DataFrame:
     """Reviewed forecast rows scored again with the current model."""
     pred = mdl.predict(mdl.load_current(model_root), scored, mdl.REVIEWED_NAMES)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -234,6 +235,20 @@ def point_in_time_training_features(spark, folder):
     return jobs.point_in_time_features(trips(spark, folder), ID_DATE)
 
 
+def refresh_features_after_delivery(spark, folder):
+    """The newest monthly file arrives at a store that holds the three months before it."""
+    t, root = trips(spark, folder), work(spark, folder, f"features_refreshed-{uuid.uuid4().hex}")
+    month = t.agg(F.max("FileMonth")).first()[0]
+    first, _ = jobs.month_days(month)
+    before = SlotRange.days(jobs.add_months(first, -3), first - dt.timedelta(days=1))
+    jobs.write_training_features(jobs.labelled_features(t.where(F.col("FileMonth") < month), before), root, before)
+    return jobs.refresh_training_features(t, month, root)
+
+
+def grid_resolution_comparison(spark, folder):
+    return jobs.grid_resolution_comparison(trips(spark, folder), BACKTEST_MONTH)
+
+
 def slot_range_features(spark, folder):
     """Features of the slots that the scoring requests fall in."""
     return jobs.slot_range_features(trips(spark, folder), jobs.requested_instants(table(spark, folder, "run_requests")))

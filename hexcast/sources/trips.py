@@ -152,7 +152,8 @@ DELIVERED_SCHEMA = T.StructType([
 DELIVERED_COLUMNS = DELIVERED_SCHEMA.names
 
 
-def counting_trips(trips: DataFrame, start_ranges: list[tuple[dt.datetime, dt.datetime]] | None = None) -> DataFrame:
+def counting_trips(trips: DataFrame, start_ranges: list[tuple[dt.datetime, dt.datetime]] | None = None,
+                   res: int = H3_RESOLUTION) -> DataFrame:
     """The rows that count toward demand: (TripId, h3_cell, start, FileMonth, ReceivedAt).
 
     ``start_ranges`` optionally keeps only starts inside any of the given
@@ -167,5 +168,5 @@ def counting_trips(trips: DataFrame, start_ranges: list[tuple[dt.datetime, dt.da
             c = (F.col(START_COL) >= tp.ts_lit(lo)) & (F.col(START_COL) < tp.ts_lit(hi))
             cond = c if cond is None else (cond | c)
         df = df.where(cond)
-    df = with_cell(df)
+    df = with_cell(df, res)
     return df.select("TripId", CELL_COL, F.col(START_COL).alias("start"), "FileMonth", "ReceivedAt")

@@ -31,3 +31,19 @@ def test_row_counts_are_recorded_with_a_build(spark, scratch):
     n = jobs.build_training_features(_trips(spark, TRIPS + [late]), "2025-05-01", root).count()
     record = json.loads(spark.read.text(f"{root}_row_counts_2025-05-01").first().value)
     assert n > 0 and record == {"id_date": "2025-05-01", "n_trip_rows_read": 6, "n_trip_rows_kept": 5, "n_feature_rows": n}
+
+
+def test_a_delivery_rewrites_only_the_days_it_changes(spark, scratch):
+    """April's trips are stored; May's file also brings one of 29 April, which May's and that day's rows show."""
+    root, april = f"{scratch}/train", _trips(spark, TRIPS)
+    assert jobs.refresh_training_features(april, "2025-04", root).count() > 0
+    late = [(9, "2025-04-29T10:05:00Z", -6.8, 39.2, "2025-05"), (10, "2025-05-06T10:05:00Z", -6.8, 39.2, "2025-05")]
+    both = _trips(spark, TRIPS + late)
+    changes = jobs.refresh_training_features(both, "2025-05", root)
+    kinds = {(r["change"], r["id_timestamp"][:7]) for r in changes.collect()}
+    assert kinds == {("added", "2025_04"), ("changed", "2025_04"), ("added", "2025_05")}
+    days = [dt.date(2025, 4, 1) + dt.timedelta(days=i) for i in range(61)]
+    stored = jobs.read_training_features(spark, root, days)
+    wanted = jobs.with_slot_date(jobs.labelled_features(both, SlotRange.days(days[0], days[-1]))).select(*jobs.TRAIN_COLUMNS)
+    assert stored.exceptAll(wanted).count() == wanted.exceptAll(stored).count() == 0
+    assert jobs.refresh_training_features(both, "2025-05", root).count() == 0
