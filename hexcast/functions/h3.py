@@ -1,13 +1,14 @@
 """H3 cell ids and outlines of DataFrame columns.
 
 Ids are computed with numpy on the Arrow batches of each scan task.  Outlines, needed once
-per distinct cell, are column expressions whose steps are added as successive projections;
-one nested expression would repeat its parts exponentially.
+per distinct cell, are column expressions: a cell's centre is its base cell's plus one step
+per resolution, and its corners are laid from the plane of one icosahedron face onto the
+faces that they really lie on.
 """
 
 from __future__ import annotations
 
-import itertools
+import cmath
 import math
 
 import pandas as pd
@@ -19,59 +20,54 @@ from hexcast.functions import h3_grid as g
 _ROT_TABLE = g.rotate_ccw_table()
 _IS_PENT = [1 if off is not None else 0 for _, _, off in g.BASE_CELL_HOME]
 _HOME_FACE = [f for f, _, _ in g.BASE_CELL_HOME]
-_HOME_I = [ijk[0] for _, ijk, _ in g.BASE_CELL_HOME]
-_HOME_J = [ijk[1] for _, ijk, _ in g.BASE_CELL_HOME]
-_HOME_K = [ijk[2] for _, ijk, _ in g.BASE_CELL_HOME]
-_FACE_LAT = [lat for lat, _ in g.FACE_CENTER_GEO]
-_FACE_LNG = [lng for _, lng in g.FACE_CENTER_GEO]
+_HOME = [complex(*g.ijk_to_hex2d(*ijk)) for _, ijk, _ in g.BASE_CELL_HOME]
+#: Steps of the digits 0 to 6 on the plane at even resolutions, then at odd ones, which are turned.
+_STEPS = [turn * complex(*g.ijk_to_hex2d(d >> 2 & 1, d >> 1 & 1, d & 1)) for turn in (1, cmath.exp(1j * g.AP7_ROT_RADS)) for d in range(7)]
 
-_counter = itertools.count()
 
+def _sphere(lat: float, lng: float) -> tuple[float, float, float]:
+    return math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat)
 
-def _table(values) -> Column:
-    return F.array(*[F.lit(v) for v in values])
 
+def _axis(face: int, x: float, y: float) -> list[float]:
+    """The direction in space of a unit step on a face's plane."""
+    centre, point = g.face_center_xyz(face), _sphere(*g.hex2d_to_geo(x, y, face, 0))
+    along = sum(a * b for a, b in zip(centre, point))
+    return [p / along - c for p, c in zip(point, centre)]
 
-def _at(values, index: Column) -> Column:
-    """values[index] for a 0-based integer column."""
-    return F.element_at(_table(values), (index + 1).cast("int"))
 
+#: Centre of each face, and the steps along x and y, as nine numbers.
+_FRAMES = [[*g.face_center_xyz(f), *_axis(f, 1, 0), *_axis(f, 0, 1)] for f in range(20)]
 
-def _pos_angle(a: Column) -> Column:
-    t = F.when(a < 0, a + g.TWO_PI).otherwise(a)
-    return F.when(a >= g.TWO_PI, t - g.TWO_PI).otherwise(t)
 
+def _edges() -> list[list[float]]:
+    """For each edge of each face: the direction and distance of the edge from the centre, the face
+    beyond it, and the turn and shift that take a point of the plane to that face's plane."""
+    corners = [g.base_cell_centers()[c] for c, (_, _, off) in enumerate(g.BASE_CELL_HOME) if off is not None]
+    at = [{c: complex(*g.geo_to_hex2d_on_face(*corner, f, 0)) for c, corner in enumerate(corners)
+           if sum(a * b for a, b in zip(_sphere(*corner), g.face_center_xyz(f))) > 0.7} for f in range(20)]
+    out = []
+    for mine in at:
+        for other, theirs in enumerate(at):
+            shared = sorted(mine.keys() & theirs.keys())
+            if len(shared) == 2:
+                a, b = shared
+                turn = (theirs[b] - theirs[a]) / (mine[b] - mine[a])
+                shift, middle = theirs[a] - turn * mine[a], (mine[a] + mine[b]) / 2
+                out.append([middle.real / abs(middle), middle.imag / abs(middle), abs(middle), other, turn.real, turn.imag, shift.real, shift.imag])
+    return out
 
-class _Steps:
-    """Adds temporary columns to a DataFrame one projection at a time."""
 
-    def __init__(self, df: DataFrame):
-        self.df = df
-        self.prefix = f"__h3_{next(_counter)}_"
-        self.names: list[str] = []
+_EDGES = _edges()
 
-    def add(self, **cols: Column) -> dict[str, Column]:
-        named = {self.prefix + k: v for k, v in cols.items()}
-        self.df = self.df.withColumns(named)
-        self.names.extend(named)
-        return {k: F.col(self.prefix + k) for k in cols}
 
-    def finish(self, **out: Column) -> DataFrame:
-        # The result leaves through a one-row generator.  Catalyst does not
-        # push a filter on generated columns below a Generate, so a later
-        # predicate on the cell is never inlined back through the step
-        # projections (which would repeat each step exponentially).
-        keep = [F.col(f"`{c}`") for c in self.df.columns if c not in self.names]
-        row = F.struct(*[v.alias(k) for k, v in out.items()])
-        return self.df.select(*keep, F.inline(F.array(row)))
+def _table(values) -> Column:
+    return F.array(*[F.lit(v) for v in values])
 
 
-def _normalized(s: _Steps, name: str, i: Column, j: Column, k: Column):
-    c = s.add(**{name + "_i": i, name + "_j": j, name + "_k": k})
-    ci, cj, ck = c[name + "_i"], c[name + "_j"], c[name + "_k"]
-    m = F.least(ci, cj, ck)
-    c = s.add(**{name + "_ni": ci - m, name + "_nj": cj - m, name + "_nk": ck - m})
-    return c[name + "_ni"], c[name + "_nj"], c[name + "_nk"]
+def _at(values, index: Column) -> Column:
+    """values[index] for a 0-based integer column."""
+    return F.element_at(_table(values), (index + 1).cast("int"))
 
 
 def with_h3_cell(df: DataFrame, lat: str, lng: str, out: str = "h3_cell", res: int = 7) -> DataFrame:
@@ -100,104 +96,68 @@ def _cell_udf(res: int):
     return _UDFS[res]
 
 
+def _centre(idx: Column, res: Column, base: Column) -> Column:
+    """Place (x, y) of a cell's centre on the plane of its base cell's home face."""
+    digit = lambda r: F.call_function("shiftright", idx, 45 - 3 * r).bitwiseAND(7).cast("int")
+    levels = F.when(res > 0, F.sequence(F.lit(1), res)).otherwise(F.array().cast("array<int>"))
+    lead = F.get(F.filter(F.transform(levels, digit), lambda d: d != 0), 0)
+    # Around a pentagon one of six directions is missing, and those after it close up by a turn.
+    turn = F.when((_at(_IS_PENT, base) == 1) & lead.isin(4, 5), 5).otherwise(0)
+
+    def step(at: Column, r: Column) -> Column:
+        which = 7 * (r % 2) + _at(_ROT_TABLE, turn * 7 + digit(r))
+        size = F.pow(F.lit(g.RSQRT7), r)
+        return F.struct((at["x"] + size * _at([s.real for s in _STEPS], which)).alias("x"), (at["y"] + size * _at([s.imag for s in _STEPS], which)).alias("y"))
+
+    start = F.struct(_at([h.real for h in _HOME], base).alias("x"), _at([h.imag for h in _HOME], base).alias("y"))
+    return F.aggregate(levels, start, step)
+
+
+def _point(face: Column, x: Column, y: Column) -> Column:
+    return F.struct(face.cast("int").alias("face"), x.alias("x"), y.alias("y"))
+
+
+def _onto_next_face(points: Column) -> Column:
+    """Points beyond an edge of their face, moved to the plane of the face on the other side."""
+    edge = lambda column, i: _at([e[column] for e in _EDGES], i)
+
+    def crossed(p: Column) -> Column:
+        beyond = [(edge(0, p["face"] * 3 + k) * p["x"] + edge(1, p["face"] * 3 + k) * p["y"] - edge(2, p["face"] * 3 + k)) for k in range(3)]
+        return F.struct(p.alias("p"), F.array_max(F.array(*[F.struct(b, p["face"] * 3 + k) for k, b in enumerate(beyond)])).alias("most"))
+
+    def moved(c: Column) -> Column:
+        p, i = c["p"], c["most"]["col2"]
+        x = edge(4, i) * p["x"] - edge(5, i) * p["y"] + edge(6, i)
+        y = edge(5, i) * p["x"] + edge(4, i) * p["y"] + edge(7, i)
+        return F.when(c["most"]["col1"] > 1e-12, _point(edge(3, i), x, y)).otherwise(p)
+
+    return F.transform(F.transform(points, crossed), moved)
+
+
+def _lng_lat(p: Column) -> Column:
+    x, y, z = (_at([f[i] for f in _FRAMES], p["face"]) + p["x"] * _at([f[i + 3] for f in _FRAMES], p["face"]) + p["y"] * _at([f[i + 6] for f in _FRAMES], p["face"]) for i in range(3))
+    return F.array(F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.sqrt(x * x + y * y))))
+
+
 def with_h3_boundary(df: DataFrame, cell: str, out: str = "boundary") -> DataFrame:
     """Add ``out``: the cell outline as closed [longitude, latitude] pairs in degrees.
 
-    Vertices follow the grid's own order, counter-clockwise from the i-axis;
-    the first vertex is repeated at the end.  The outline is drawn on the
-    base cell's home face, which is exact for cells on that face.  Cells
-    that lie across an icosahedron edge from it (and cells of the 12
-    pentagon base cells off the home face) are placed only roughly, and
-    edges crossing a face edge get no extra crossing vertices.
+    Corners follow the grid's own order, counter-clockwise from the i-axis; the first is repeated
+    at the end.  Each lies where its own icosahedron face has it; edges that cross from one face
+    to another get no extra corner there.
     """
-    s = _Steps(df)
-    c = s.add(idx=F.conv(F.col(cell), 16, 10).cast("decimal(20,0)").cast("long"))
-    idx = c["idx"]
-    c = s.add(res=F.shiftright(idx, 52).bitwiseAND(15).cast("int"),
-              bc=F.shiftright(idx, 45).bitwiseAND(127).cast("int"))
-    bc = c["bc"]
-    max_res = 15
-    raw = {r: F.shiftright(idx, 3 * (15 - r)).bitwiseAND(7).cast("int") for r in range(1, max_res + 1)}
-    c = s.add(**{f"raw{r}": raw[r] for r in raw})
-    raw = {r: c[f"raw{r}"] for r in raw}
-    res = F.col(s.prefix + "res")
-    lead = F.coalesce(*[F.when((raw[r] != 0) & (F.lit(r) <= res), raw[r]) for r in raw], F.lit(0))
-    # A pentagon cell led by an ik digit is stored one turn ccw of its frame.
-    turn = F.when((_at(_IS_PENT, bc) == 1) & (lead == 5), F.lit(5)).otherwise(F.lit(0))
-    c = s.add(turn=turn)
-    turn = c["turn"]
-    digits = {r: F.when(F.lit(r) <= res, _at(_ROT_TABLE, turn * 7 + raw[r])).otherwise(F.lit(0))
-              for r in raw}
-    c = s.add(**{f"dig{r}": digits[r] for r in digits})
-    digits = {r: c[f"dig{r}"] for r in digits}
-    c = s.add(face=_at(_HOME_FACE, bc))
-    face = c["face"]
-    ci, cj, ck = (_at(_HOME_I, bc).cast("long"), _at(_HOME_J, bc).cast("long"),
-                  _at(_HOME_K, bc).cast("long"))
-    unit = {0: (0, 0, 0), 1: (0, 0, 1), 2: (0, 1, 0), 3: (0, 1, 1), 4: (1, 0, 0), 5: (1, 0, 1), 6: (1, 1, 0)}
-    # Resolution is fixed per call of the walk below; ids of other
-    # resolutions pass through the same levels with zero steps.
-    for r in range(1, max_res + 1):
-        if r % 2 == 1:
-            di, dj, dk = 3 * ci + cj, 3 * cj + ck, ci + 3 * ck
-        else:
-            di, dj, dk = 3 * ci + ck, ci + 3 * cj, cj + 3 * ck
-        ui = F.element_at(_table([u[0] for u in unit.values()]), digits[r] + 1)
-        uj = F.element_at(_table([u[1] for u in unit.values()]), digits[r] + 1)
-        uk = F.element_at(_table([u[2] for u in unit.values()]), digits[r] + 1)
-        live = F.lit(r) <= res
-        ni, nj, nk = _normalized(
-            s, f"w{r}",
-            F.when(live, di + ui).otherwise(ci),
-            F.when(live, dj + uj).otherwise(cj),
-            F.when(live, dk + uk).otherwise(ck),
-        )
-        ci, cj, ck = ni, nj, nk
-    # Substrate grid: aperture 3, 3r, and 7r for Class III resolutions.
-    ai, aj, ak = _normalized(s, "a3", 2 * ci + cj, 2 * cj + ck, ci + 2 * ck)
-    bi, bj, bk = _normalized(s, "a3r", 2 * ai + ak, ai + 2 * aj, aj + 2 * ak)
-    odd = (res % 2) == 1
-    ei, ej, ek = _normalized(
-        s, "a7r",
-        F.when(odd, 3 * bi + bk).otherwise(bi),
-        F.when(odd, bi + 3 * bj).otherwise(bj),
-        F.when(odd, bj + 3 * bk).otherwise(bk),
-    )
-    c = s.add(adj_res=F.when(odd, res + 1).otherwise(res))
-    adj_res = c["adj_res"]
-    verts_c3 = [(5, 4, 0), (1, 5, 0), (0, 5, 4), (0, 1, 5), (4, 0, 5), (5, 0, 1)]
-    verts_c2 = [(2, 1, 0), (1, 2, 0), (0, 2, 1), (0, 1, 2), (1, 0, 2), (2, 0, 1)]
-    clat, clng = _at(_FACE_LAT, face), _at(_FACE_LNG, face)
-    axis = _at(g.FACE_AXIS_AZ, face)
-    c = s.add(clat=clat, clng=clng, axis=axis,
-              scale=F.pow(F.lit(g.RSQRT7), adj_res.cast("double")) / 3.0 * g.RES0_U_GNOMONIC)
-    clat, clng, axis, scale = c["clat"], c["clng"], c["axis"], c["scale"]
-    pairs = []
-    for v, (v3, v2) in enumerate(zip(verts_c3, verts_c2)):
-        vi, vj, vk = _normalized(
-            s, f"v{v}",
-            ei + F.when(odd, F.lit(v3[0])).otherwise(F.lit(v2[0])),
-            ej + F.when(odd, F.lit(v3[1])).otherwise(F.lit(v2[1])),
-            ek + F.when(odd, F.lit(v3[2])).otherwise(F.lit(v2[2])),
-        )
-        i2, j2 = vi - vk, vj - vk
-        px, py = i2 - 0.5 * j2, j2 * g.SQRT3_2
-        c = s.add(**{f"p{v}x": px, f"p{v}y": py})
-        px, py = c[f"p{v}x"], c[f"p{v}y"]
-        c = s.add(**{f"p{v}r": F.atan(F.sqrt(px * px + py * py) * scale),
-                     f"p{v}az": _pos_angle(axis - F.atan2(py, px))})
-        dist, az = c[f"p{v}r"], c[f"p{v}az"]
-        sinlat = F.sin(clat) * F.cos(dist) + F.cos(clat) * F.sin(dist) * F.cos(az)
-        c = s.add(**{f"p{v}lat": F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sinlat)))})
-        lat2 = c[f"p{v}lat"]
-        sinlng = F.sin(az) * F.sin(dist) / F.cos(lat2)
-        coslng = (F.cos(dist) - F.sin(clat) * F.sin(lat2)) / F.cos(clat) / F.cos(lat2)
-        lng2 = clng + F.atan2(
-            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sinlng)),
-            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coslng)),
-        )
-        lng2 = F.when(lng2 > math.pi, lng2 - g.TWO_PI).otherwise(
-            F.when(lng2 < -math.pi, lng2 + g.TWO_PI).otherwise(lng2))
-        pairs.append(F.array(F.degrees(lng2), F.degrees(lat2)))
-    ring = F.array(*pairs, pairs[0])
-    return s.finish(**{out: F.when(F.col(cell).isNotNull(), ring)})
+    idx = F.conv(F.col(cell), 16, 10).cast("decimal(20,0)").cast("long")
+    res, base = F.shiftright(idx, 52).bitwiseAND(15).cast("int"), F.shiftright(idx, 45).bitwiseAND(127).cast("int")
+    facts = F.struct(_centre(idx, res, base).alias("at"), res.alias("res"), _at(_HOME_FACE, base).alias("face"))
+
+    def corners(c: Column) -> Column:
+        size = F.pow(F.lit(g.RSQRT7), c["res"]) / math.sqrt(3)
+        angle = lambda k: F.radians(30.0 + 60.0 * k) + (c["res"] % 2) * g.AP7_ROT_RADS
+        return F.transform(F.sequence(F.lit(0), F.lit(5)), lambda k: _point(c["face"], c["at"]["x"] + size * F.cos(angle(k)), c["at"]["y"] + size * F.sin(angle(k))))
+
+    points = F.get(F.transform(F.array(facts), corners), 0)
+    # Around a corner of the icosahedron a base cell reaches over up to three edges.
+    for _ in range(3):
+        points = _onto_next_face(points)
+    ring = F.transform(points, _lng_lat)
+    return df.withColumn(out, F.when(F.col(cell).isNotNull(), F.concat(ring, F.slice(ring, 1, 1))))

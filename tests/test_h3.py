@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from hexcast.functions import h3_grid as g
 from hexcast.functions.h3 import with_h3_boundary, with_h3_cell
@@ -37,25 +36,21 @@ def test_base_cells_numbered_by_latitude():
     assert all(lats[i] > lats[i + 1] for i in range(121))
 
 
-def test_outline_closed_and_centre_maps_back(spark):
-    # Cells lying on their base cell's home face (the case outlines cover
-    # exactly); cells across a face edge from it are drawn on the home face.
-    pts = spark.createDataFrame([(-6.8, 39.28), (-6.91, 39.19), (-6.7, 39.4), (37.3615593, -122.0553238)],
-                                "lat double, lng double")
-    cells = with_h3_cell(pts, "lat", "lng").select("h3_cell")
-    b = with_h3_boundary(cells, "h3_cell")
-    centre = b.select("h3_cell",
-                      F.expr("aggregate(slice(boundary, 1, 6), 0d, (a, p) -> a + p[1]) / 6").alias("lat"),
-                      F.expr("aggregate(slice(boundary, 1, 6), 0d, (a, p) -> a + p[0]) / 6").alias("lng"),
-                      "boundary")
-    for r in with_h3_cell(centre, "lat", "lng", "again").collect():
-        assert len(r.boundary) == 7 and r.boundary[0] == r.boundary[-1]
-        assert r.again == r.h3_cell
-        # Resolution-7 edges are about 1.2 km.
-        lon0, lat0 = r.boundary[0]
-        lon1, lat1 = r.boundary[1]
-        km = 6371 * math.radians(math.hypot(lat1 - lat0, (lon1 - lon0) * math.cos(math.radians(lat0))))
-        assert 0.8 < km < 1.8
+def test_outlines_lie_around_their_cells(spark):
+    """Cells all over the globe, across face edges and around pentagons too."""
+    points = np.random.default_rng(1).standard_normal((3000, 3))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    lat, lng = (np.append(a, b) for a, b in ((np.degrees(np.arcsin(points[:, 2])), [-6.8, 0.0, 39.28]), (np.degrees(np.arctan2(points[:, 1], points[:, 0])), [39.28, 0.0, -6.8])))
+    ids = g.latlng_to_cell_array(lat, lng, 7)
+    rows = with_h3_boundary(spark.createDataFrame(list(enumerate(ids)), "i long, h3_cell string"), "h3_cell").orderBy("i").collect()
+    assert all(len(r.boundary) == 7 and r.boundary[0] == r.boundary[-1] for r in rows)
+    corners = np.radians([r.boundary[:6] for r in rows])
+    corners = np.stack([np.cos(corners[..., 1]) * np.cos(corners[..., 0]), np.cos(corners[..., 1]) * np.sin(corners[..., 0]), np.sin(corners[..., 1])], axis=-1)
+    centres = corners.mean(axis=1) / np.linalg.norm(corners.mean(axis=1), axis=1)[:, None]
+    assert g.latlng_to_cell_array(np.degrees(np.arcsin(centres[:, 2])), np.degrees(np.arctan2(centres[:, 1], centres[:, 0])), 7) == ids
+    # Edges of resolution 7 are about 1.2 km; those across a face edge can be a little off.
+    km = 6371 * np.linalg.norm(corners - np.roll(corners, 1, axis=1), axis=-1)
+    assert (km > 0.7).all() and (km < 1.9).all()
 
 
 def test_ids_around_pentagons():
