@@ -7,6 +7,8 @@ place: the distances between the two ranks of each of its n-grams, added up.
 
 A null text or one without letters is ``und`` with score 0.  Equal distances go to the
 language that is first by name; so do all texts when nothing was learned but that one.
+Very long texts are ranked whole, and repeated rows each get their text's result.  An empty table
+stays empty.  A column that has the result's name already is replaced.
 """
 
 from __future__ import annotations

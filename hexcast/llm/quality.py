@@ -2,12 +2,15 @@
 
 Boosted trees on text statistics give each document's own evidence.  The share of good
 documents of a host is estimated from all its documents and drawn towards the corpus's
-share, that of a path towards its host's; how strongly follows from how much hosts differ.
+share, that of a path towards its host's; how strongly follows from how much the hosts differ,
+and the paths within them.
 A site with few documents thus says little.  The path's share is the prior that the
 document's evidence is weighed against.
 
 Null hosts and paths are groups of their own.  A null or empty text is judged as one
-without words.  Without labels of both kinds every document is kept.
+without words, a very long one as a whole.  Repeated rows each get their text's result.  Without labels
+of both kinds every document is kept; an empty table stays empty.  A column that has the result's
+name already is replaced.
 """
 
 from __future__ import annotations
@@ -43,8 +46,8 @@ def text_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE):
 
 
 def strength(groups: DataFrame, mean: float) -> float:
-    """The weight, in documents, of what stands above a group: small if groups differ much."""
-    row = groups.agg((F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - mean, 2)) / F.sum("n")).alias("spread"), (F.count("*") / F.sum("n")).alias("noise")).first()
+    """The weight, in documents, of the share ``above`` a group: small if groups differ much from it."""
+    row = groups.agg((F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - F.col("above"), 2)) / F.sum("n")).alias("spread"), (F.count("*") / F.sum("n")).alias("noise")).first()
     one = mean * (1 - mean)
     between = max((row["spread"] or 0.0) - one * (row["noise"] or 0.0), 1e-6)
     return float(np.clip(one / between - 1, 1, 1e4))
@@ -57,9 +60,10 @@ def site_shares(scored: DataFrame) -> DataFrame:
     hosts = paths.groupBy(F.col("host").alias("site")).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     mean = float(np.clip((total["good"] or 0) / max(total["n"] or 0, 1), 0.01, 0.99))
-    weight = strength(hosts, mean)
+    weight = strength(hosts.withColumn("above", F.lit(mean)), mean)
     by_host = hosts.select("site", ((F.col("good") + weight * mean) / (F.col("n") + weight)).alias("above"))
     joined = paths.join(by_host, F.col("host").eqNullSafe(F.col("site")))
+    weight = strength(joined, mean)
     return joined.select("host", "path", ((F.col("good") + weight * F.col("above")) / (F.col("n") + weight)).alias("share"))
 
 

@@ -3,7 +3,9 @@
 The trees are fitted on at most ``sample`` labelled documents.  More symbols, capitals or
 repetition can never make a text pass.  Texts under 50 words, null ones among them, and
 texts that repeat most of their words fail before the trees are asked.  Without labels of
-both kinds only these limits hold.
+both kinds only these limits hold.  Very long texts are measured whole, and repeated rows each get
+their text's result.  An empty table stays empty.  A column that has the result's name already is
+replaced.
 """
 
 from __future__ import annotations

@@ -62,6 +62,8 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``doc_id``, ``text`` and the label columns of at most ``limit`` labelled documents, picked
-    by a hash of the id.  The limit bounds what is broadcast and what the driver fits on."""
-    known = labels.na.drop().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    by a hash of the id.  Of different labels for one document the least counts.  The limit bounds
+    what is broadcast and what the driver fits on."""
+    names = [c for c in labels.columns if c != "doc_id"]
+    known = labels.na.drop().groupBy("doc_id").agg(F.min(F.struct(*names)).alias("label")).select("doc_id", "label.*").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(limit)

@@ -6,6 +6,8 @@ that come from classifiers fitted without the row in question, as it will see th
 texts.  The models are fitted on at most ``sample`` labelled documents.
 
 A null text or one without letters has no words and gets the probabilities of such a text.
+Very long texts are read whole, and repeated rows each get their text's result.  An empty table
+stays empty.  A column that has the result's name already is replaced.
 """
 
 from __future__ import annotations
