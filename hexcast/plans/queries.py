@@ -403,7 +403,8 @@ def write_prediction_files(spark, folder):
     out = work(spark, folder, "prediction_files")
     pred = r.select("id_timestamp", "h3_cell", F.col("trip_count_predict").alias("trip_count_predict_raw"))
     pred = jobs.with_rounded(pred)
-    pred.withColumn("slot", F.col("id_timestamp")).write.mode("overwrite").partitionBy("slot").json(out)
+    # A slot's rows are brought together first, or each task would add a small file to every folder.
+    pred.withColumn("slot", F.col("id_timestamp")).hint("rebalance", "slot").write.mode("overwrite").partitionBy("slot").json(out)
     slots = pred.select(F.col("id_timestamp").alias("slot")).distinct()
     written = spark.read.schema(f"{jobs.PREDICTION_SCHEMA}, slot string").json(out)
     return written.join(slots, "slot", "left_semi").select(*jobs.PREDICTION_COLUMNS)

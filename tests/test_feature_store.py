@@ -2,9 +2,10 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from hexcast.operators.demand import SlotRange
-from hexcast.plans import jobs
+from hexcast.plans import jobs, queries
 
 TRIPS = [(i, f"2025-04-{day:02d}T10:05:00Z", -6.8, 39.2, "2025-04") for i, day in enumerate((1, 8, 15, 22, 23))]
 DAYS = SlotRange.days(dt.date(2025, 4, 22), dt.date(2025, 4, 23))
@@ -47,3 +48,12 @@ def test_a_delivery_rewrites_only_the_days_it_changes(spark, scratch):
     wanted = jobs.with_slot_date(jobs.labelled_features(both, SlotRange.days(days[0], days[-1]))).select(*jobs.TRAIN_COLUMNS)
     assert stored.exceptAll(wanted).count() == wanted.exceptAll(stored).count() == 0
     assert jobs.refresh_training_features(both, "2025-05", root).count() == 0
+
+
+def test_each_slot_of_exported_forecasts_is_one_file(spark, scratch):
+    _trips(spark, TRIPS).write.parquet(f"{scratch}/trips.parquet")
+    rows = spark.range(400).selectExpr("concat('2025_04_01_10_0', id % 3, '_00') AS id_timestamp", "concat('c', id) AS h3_cell", "id / 7 AS trip_count_predict")
+    rows.repartition(8).write.parquet(f"{scratch}/scored_slots.parquet")
+    assert queries.write_prediction_files(spark, scratch).count() == 400
+    files = list(Path(queries.work(spark, scratch, "prediction_files").removeprefix("file://")).glob("slot=*/part-*"))
+    assert len(files) == 3
