@@ -276,8 +276,10 @@ def write_feature_partitions(spark, folder):
         ("score", SlotRange.single(SCORE_AT)),
         ("train", SlotRange.days(dt.date(2025, 4, 15), dt.date(2025, 4, 30))),
     ]
+    counted = jobs.feature_build(t, SlotRange(min(r.first for _, r in runs), max(r.last for _, r in runs)))
+    counted.store_buckets()
     for mode, rng in runs:
-        b = jobs.feature_build(t, rng)
+        b = counted.within(rng)
         if mode == "train":
             jobs.write_training_features(b.features(labelled=True), root, rng)
         else:

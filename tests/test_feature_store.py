@@ -50,6 +50,15 @@ def test_a_delivery_rewrites_only_the_days_it_changes(spark, scratch):
     assert jobs.refresh_training_features(both, "2025-05", root).count() == 0
 
 
+def test_parts_of_a_range_share_its_counts(spark):
+    trips = _trips(spark, TRIPS)
+    whole = jobs.feature_build(trips, DAYS)
+    whole.store_buckets()
+    last = SlotRange.days(dt.date(2025, 4, 23), dt.date(2025, 4, 23))
+    part, alone = whole.within(last).features(labelled=True), jobs.labelled_features(trips, last)
+    assert part.count() > 0 and part.exceptAll(alone).count() == alone.exceptAll(part).count() == 0
+
+
 def test_each_slot_of_exported_forecasts_is_one_file(spark, scratch):
     _trips(spark, TRIPS).write.parquet(f"{scratch}/trips.parquet")
     rows = spark.range(400).selectExpr("concat('2025_04_01_10_0', id % 3, '_00') AS id_timestamp", "concat('c', id) AS h3_cell", "id / 7 AS trip_count_predict")
