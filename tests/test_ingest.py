@@ -7,7 +7,7 @@ import os
 import pytest
 
 from hexcast.plans import jobs
-from hexcast.sources.trips import NoTripFilesError
+from hexcast.sources.trips import NoTripFilesError, read_monthly_files
 
 DELIVERED = [  # trip, start, monthly file; trip 3 of April is filed late, in May's file
     (1, "2025-04-10T10:00:00Z", "2025-04"), (2, "2025-04-30T23:50:00Z", "2025-04"),
@@ -81,3 +81,26 @@ def test_missing_files(spark, scratch, caplog):
     rows = jobs.ingested_trips(spark, f"{scratch}/store")
     rows.selectExpr("*", "'stopped' AS delivery").write.mode("append").partitionBy("FileMonth", "delivery", "start_date").parquet(f"{scratch}/store/rows")
     assert ids(jobs.ingested_trips(spark, f"{scratch}/store")) == [1, 2]
+
+
+def test_tasks_share_a_file_with_a_record_a_line(spark, scratch):
+    """Made-up records with brackets and commas in their notes, and a latitude that is no number."""
+    records = [{"TripId": i, "Note": note, "LatitudeStart": lat} for i, (note, lat) in enumerate([("},{ ]", 1.5), ("a,\n", "x"), ("[", None), (" ", 2)] * 50)]
+    day = APRIL[0]
+    read = {}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for layout, text in {"lines": "[" + "\n,".join(map(json.dumps, records)) + "]\n", "trailing": "[\n" + ",\r\n".join(map(json.dumps, records)) + "\n]",
+                             "one line": json.dumps(records), "indented": json.dumps(records, indent=1)}.items():
+            with open(f"{scratch}/data-2025-04-01.json", "w", newline="") as file:
+                file.write(text)
+            rows, _ = read_monthly_files(spark, scratch, day, day)
+            tasks = [n for n in rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+            read[layout] = len(tasks), sorted((r.TripId, r.Note, r.LatitudeStart, r.FileMonth) for r in rows.where("LatitudeStart is not null").collect()), rows.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before[0])
+        spark.conf.set("spark.sql.files.openCostInBytes", before[1])
+    assert read["lines"][0] > 2 and read["trailing"][0] > 2
+    assert all(r[1:] == read["indented"][1:] for r in read.values()) and read["lines"][2] == 200
